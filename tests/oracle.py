@@ -1,0 +1,60 @@
+"""Comparison of a Spark result with a DuckDB statement over the same parquet tables."""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+
+import duckdb
+
+MOVIE_TABLES = ("titles", "directing", "writing", "mt_ratings", "ml_links", "ml_ratings")
+
+
+def duck(folder: str):
+    con = duckdb.connect()
+    for name in MOVIE_TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return ("null",)
+    if isinstance(v, bool):
+        return ("b", v)
+    if isinstance(v, float):
+        if math.isnan(v):
+            return ("nan",)
+        if abs(v) < 1e-7:
+            return ("f", 0.0)
+        return ("f", float(f"{v:.9g}"))
+    if isinstance(v, int):
+        return ("f", float(v))
+    if isinstance(v, (list, tuple)):
+        return ("l", tuple(_norm(x) for x in v))
+    if hasattr(v, "tolist"):
+        return _norm(v.tolist())
+    return ("s", str(v))
+
+
+def rows_of_spark(df, columns):
+    return [tuple(_norm(r[c]) for c in columns) for r in df.select(*columns).collect()]
+
+
+def rows_of_duck(con, sql, columns):
+    rel = con.sql(sql)
+    names = rel.columns
+    idx = [names.index(c) for c in columns]
+    return [tuple(_norm(row[i]) for i in idx) for row in rel.fetchall()]
+
+
+def assert_same_rows(df, con, sql):
+    columns = df.columns
+    got = Counter(rows_of_spark(df, columns))
+    want = Counter(rows_of_duck(con, sql, columns))
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, (
+        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
+        f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}"
+    )
