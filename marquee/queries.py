@@ -212,3 +212,116 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def evaluate_fixed_scores(spark: SparkSession, folder: str) -> DataFrame:
     return FT.evaluate_fixed_scores(_features(spark, folder))
+
+
+# ---- stored tables and round trips -------------------------------------
+
+def write_split_tables_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the title rows partitioned by split (twice, to show a rerun replaces) and read them back."""
+    from marquee.sources.sinks import read_split_table, write_split_table
+
+    path = f"{run_dir(spark, 'split-tables')}/titles"
+    titles = read_table(spark, folder, "titles")
+    write_split_table(titles, path)
+    write_split_table(titles, path)
+    return read_split_table(spark, path)
+
+
+def write_feature_csv_na(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each split's writers feature as headed CSV with NA for missing, and read it back."""
+    from marquee.sources.sinks import read_feature_csv, write_feature_csv
+
+    path = f"{run_dir(spark, 'feature-csv')}/writers"
+    write_feature_csv(_features(spark, folder), path, "tconst", "writers")
+    return read_feature_csv(spark, path, "tconst", "writers")
+
+
+def feature_store_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every cleaned feature of every split as its own table and read the store back."""
+    from marquee.plans.store import feature_store_rows, read_feature_store, write_feature_store
+
+    t = _tables(spark, folder)
+    path = f"{run_dir(spark, 'feature-store')}/store"
+    write_feature_store(feature_store_rows(t, T.good_titles(t.titles)), path)
+    return read_feature_store(spark, path)
+
+
+def assemble_from_feature_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the feature store, then join each split's stored tables back into wide rows."""
+    from marquee.plans.store import assemble_from_store, feature_store_rows, read_feature_store, write_feature_store
+
+    t = _tables(spark, folder)
+    path = f"{run_dir(spark, 'feature-store')}/store"
+    write_feature_store(feature_store_rows(t, T.good_titles(t.titles)), path)
+    return assemble_from_store(read_feature_store(spark, path))
+
+
+# ---- models -------------------------------------------------------------
+
+def _stored_features(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.plans.predict import stored_features
+
+    return stored_features(spark, _tables(spark, folder), run_dir(spark, "features"))
+
+
+def _training_report(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    from marquee.models.fallback import save_pair, train_fallback_pair, training_report
+
+    pair = train_fallback_pair(_stored_features(spark, folder), kind)
+    save_pair(pair, f"{run_dir(spark, 'models')}/{kind}")
+    return training_report(pair)
+
+
+def train_fallback_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, save and evaluate the base and rated networks."""
+    return _training_report(spark, folder, "mlp")
+
+
+def train_boosted_trees_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """The same fallback pair with gradient-boosted trees."""
+    return _training_report(spark, folder, "gbt")
+
+
+def score_titles_routed(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and save both models, reload them and score test and validation titles by route."""
+    from marquee.models.fallback import load_pair, save_pair, score_routed, train_fallback_pair
+
+    features = _stored_features(spark, folder)
+    models = load_pair(save_pair(train_fallback_pair(features), f"{run_dir(spark, 'models')}/mlp"))
+    return score_routed(features, models["base"], models["rated"])
+
+
+def prediction_class_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.models.fallback import class_counts
+
+    return class_counts(score_titles_routed(spark, folder))
+
+
+def predict_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw tables to one prediction file per scored split, read back line by line."""
+    from marquee.plans.predict import predicted_lines
+
+    return predicted_lines(spark, _tables(spark, folder), run_dir(spark, "predict"))
+
+
+def model_reload_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout scores of both models before saving and after reloading from storage."""
+    from marquee.models.fallback import load_pair, probability_of_true, save_pair, train_fallback_pair
+
+    pair = train_fallback_pair(_stored_features(spark, folder))
+    before = {name: probability_of_true(model, split.holdout) for name, (model, split) in pair.items()}
+    before_path = f"{run_dir(spark, 'scores-before')}"
+    for name, scored in before.items():
+        scored.select("tconst", F.col("probability").alias("probability_before")).write.mode("overwrite").parquet(
+            f"{before_path}/{name}"
+        )
+    reloaded = load_pair(save_pair(pair, f"{run_dir(spark, 'models')}/mlp"))
+    out = None
+    for name, (_, split) in pair.items():
+        after = probability_of_true(reloaded[name], split.holdout).select(
+            "tconst", F.col("probability").alias("probability_after")
+        )
+        stored = spark.read.parquet(f"{before_path}/{name}")
+        rows = stored.join(after, "tconst").select(F.lit(name).alias("model"), "tconst", "probability_before", "probability_after")
+        out = rows if out is None else out.unionByName(rows)
+    return out
