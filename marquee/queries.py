@@ -325,3 +325,78 @@ def model_reload_scores(spark: SparkSession, folder: str) -> DataFrame:
         rows = stored.join(after, "tconst").select(F.lit(name).alias("model"), "tconst", "probability_before", "probability_after")
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+# ---- streams over the stored feeds -------------------------------------
+
+def _feed_stream(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    from marquee.streaming.feeds import read_stream
+
+    return read_stream(spark, folder, schema, glob=f"{name}.parquet")
+
+
+def stream_tweet_rating_means(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.sources.schemas import TWEET_FEED_SCHEMA
+    from marquee.streaming.feeds import tweet_rating_means_stream
+    from marquee.streaming.upsert import read_upserted
+
+    base = run_dir(spark, "stream-tweet-means")
+    tweet_rating_means_stream(_feed_stream(spark, folder, "mt_ratings", TWEET_FEED_SCHEMA), f"{base}/table", f"{base}/checkpoint")
+    return read_upserted(spark, f"{base}/table")
+
+
+def stream_crosswalk_rating_means(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.sources.schemas import SECOND_FEED_SCHEMA
+    from marquee.streaming.feeds import crosswalk_rating_means_stream
+    from marquee.streaming.upsert import read_upserted
+
+    base = run_dir(spark, "stream-crosswalk-means")
+    feed = _feed_stream(spark, folder, "ml_ratings", SECOND_FEED_SCHEMA)
+    crosswalk_rating_means_stream(feed, read_table(spark, folder, "ml_links"), f"{base}/table", f"{base}/checkpoint")
+    return read_upserted(spark, f"{base}/table")
+
+
+def stream_daily_tweet_activity(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.sources.schemas import TWEET_FEED_SCHEMA
+    from marquee.streaming.feeds import daily_tweet_activity_stream
+    from marquee.streaming.upsert import read_upserted
+
+    base = run_dir(spark, "stream-daily")
+    daily_tweet_activity_stream(_feed_stream(spark, folder, "mt_ratings", TWEET_FEED_SCHEMA), f"{base}/table", f"{base}/checkpoint")
+    return read_upserted(spark, f"{base}/table")
+
+
+def stream_dedup_tweet_feed(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.sources.schemas import TWEET_FEED_SCHEMA
+    from marquee.streaming.feeds import dedup_feed_stream
+
+    base = run_dir(spark, "stream-dedup")
+    dedup_feed_stream(_feed_stream(spark, folder, "mt_ratings", TWEET_FEED_SCHEMA), f"{base}/table", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/table")
+
+
+def stream_upsert_title_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.sources.schemas import SECOND_FEED_SCHEMA, TWEET_FEED_SCHEMA
+    from marquee.streaming.feeds import title_ratings_upsert_stream
+    from marquee.streaming.upsert import read_upserted
+
+    base = run_dir(spark, "stream-upsert")
+    title_ratings_upsert_stream(
+        _feed_stream(spark, folder, "mt_ratings", TWEET_FEED_SCHEMA),
+        _feed_stream(spark, folder, "ml_ratings", SECOND_FEED_SCHEMA),
+        read_table(spark, folder, "ml_links"),
+        f"{base}/table", f"{base}/checkpoint",
+    )
+    return read_upserted(spark, f"{base}/table")
+
+
+def append_title_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the title shards one by one into an insert-only keyed store, re-applying the first shard at the end."""
+    from marquee.plans.append import append_shards, merge_new_keys, read_store
+
+    titles = read_table(spark, folder, "titles")
+    store = f"{run_dir(spark, 'title-store')}/titles"
+    append_shards(titles, store)
+    first_shard = titles.agg(F.min("shard")).first()[0]
+    merge_new_keys(titles.where(F.col("shard") == first_shard), store)
+    return read_store(spark, store)
