@@ -21,6 +21,7 @@ from marquee.functions.text import fold_latin
 from marquee.plans.credits import director_vote_encoding, writer_vote_encoding
 from marquee.plans.ratings import best_available_rating
 from marquee.plans.titles import TITLE_KEY, good_titles, impute_split_means, with_source_ordinals
+from marquee.session import materialize
 from marquee.sources.tables import MovieTables
 
 # Model features in the order the networks take them; the rated model adds
@@ -34,9 +35,13 @@ FEATURE_TABLE_COLUMNS = [
 
 
 def title_feature_table(tables: MovieTables, fit_split: str | None = None, good: DataFrame | None = None) -> DataFrame:
-    """Raw tables to one feature row per good title of each split."""
+    """Raw tables to one feature row per good title of each split.
+
+    The good titles feed six branches of the plan, so they are written once
+    (see ``materialize``) unless the caller passes an already stored copy.
+    """
     if good is None:
-        good = good_titles(tables.titles)
+        good = materialize(good_titles(tables.titles), "good-titles")
     ordered = with_source_ordinals(good)
     filled = impute_split_means(ordered, fit_split=fit_split).select(
         *TITLE_KEY, "ord", "startYear", "endYear", "runtimeMinutes", "numVotes", "label",

@@ -61,3 +61,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df, name: str):
+    """Write ``df`` as parquet under a fresh run folder of the shared folder and read it back.
+
+    Used where several branches of one plan read the same derived table: the
+    table is computed once, lineage is cut (a lost executor re-reads files
+    instead of recomputing), and readers keep column pruning and pushdown.
+    """
+    spark = df.sparkSession
+    path = f"{run_dir(spark, name)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
