@@ -3,10 +3,10 @@
 The table is partitioned into hash buckets of the key.  Each micro-batch
 carries the current values of the keys it touched (streaming aggregation in
 update mode); the batch reads the old rows of just those buckets, replaces the
-touched keys, materialises the merged rows with a reliable checkpoint and
-overwrites only those buckets (dynamic partition overwrite).  A replayed batch
-produces the same buckets, so a restart from the streaming checkpoint neither
-loses nor doubles a key.
+touched keys, writes the merged rows to a staging folder of its own and then
+overwrites only those buckets from it (dynamic partition overwrite), deleting
+the staging folder afterwards.  A replayed batch produces the same buckets, so
+a restart from the streaming checkpoint neither loses nor doubles a key.
 """
 
 from __future__ import annotations
@@ -18,10 +18,14 @@ BUCKET = "bucket"
 DEFAULT_BUCKETS = 16
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
     return fs.exists(p)
 
 
@@ -29,7 +33,8 @@ def bucket_of(keys: list[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def upsert_batch(batch: DataFrame, table: str, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> None:
+def upsert_batch(batch: DataFrame, table: str, keys: list[str], batch_id: int,
+                 buckets: int = DEFAULT_BUCKETS) -> None:
     """Replace the rows of ``batch``'s keys in ``table`` (insert new keys), bucket by bucket."""
     spark = batch.sparkSession
     rows = batch.withColumn(BUCKET, bucket_of(keys, buckets))
@@ -39,8 +44,13 @@ def upsert_batch(batch: DataFrame, table: str, keys: list[str], buckets: int = D
         old = spark.read.parquet(table).join(F.broadcast(touched), BUCKET, "left_semi")
         kept = old.join(rows.select(*keys), keys, "left_anti")
         merged = kept.unionByName(rows.select(*old.columns))
-    merged = merged.checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table)
+    staging = f"{table.rstrip('/')}_staging/batch={batch_id}"
+    merged.write.mode("overwrite").parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        BUCKET
+    ).parquet(table)
+    fs, p = _fs_path(spark, staging)
+    fs.delete(p, True)
 
 
 def read_upserted(spark: SparkSession, table: str) -> DataFrame:
