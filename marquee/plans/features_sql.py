@@ -112,3 +112,36 @@ SELECT split, tconst, CAST(label AS DOUBLE) AS label_value,
        [{", ".join(f"CAST({c} AS DOUBLE)" for c in ["directors", "endYear", "rating", "numVotes", "runtimeMinutes", "startYear", "writers", "renamed"])}] AS features_rated
 FROM features WHERE split = 'train' AND label IS NOT NULL
 """
+
+WRITERS_FEATURE_SQL = f"WITH {FEATURE_TABLE_CTE} SELECT split, tconst, writers FROM features"
+
+_STORE_CTE = f"""
+{CREDIT_CTE}, {RATING_MEANS_CTE},
+stored AS (
+  SELECT split, 'startYear' AS feature, tconst, startYear AS num_value, NULL AS text_value FROM imputed
+  UNION ALL SELECT split, 'endYear', tconst, endYear, NULL FROM imputed
+  UNION ALL SELECT split, 'runtimeMinutes', tconst, runtimeMinutes, NULL FROM imputed
+  UNION ALL SELECT split, 'numVotes', tconst, numVotes, NULL FROM imputed
+  UNION ALL SELECT split, 'primaryTitle', tconst, NULL, {fold_latin_sql('primaryTitle')} FROM imputed
+  UNION ALL SELECT split, 'originalTitle', tconst, NULL, {fold_latin_sql('originalTitle')} FROM imputed
+  UNION ALL SELECT split, 'directors', tconst, directors, NULL FROM director_enc
+  UNION ALL SELECT split, 'writers', tconst, writers, NULL FROM writer_enc
+  UNION ALL SELECT split, 'label', tconst, CAST(label AS DOUBLE), NULL FROM imputed WHERE split = 'train'
+  UNION ALL SELECT i.split, 'mtRatings', i.tconst, mt.mt_mean, NULL FROM imputed i JOIN mt_means mt ON mt.tconst = i.tconst WHERE mt.mt_mean IS NOT NULL
+  UNION ALL SELECT i.split, 'mlRatings', i.tconst, ml.ml_mean, NULL FROM imputed i JOIN ml_means ml ON ml.tconst = i.tconst WHERE ml.ml_mean IS NOT NULL
+)
+"""
+
+FEATURE_STORE_ROWS_SQL = f"WITH {_STORE_CTE} SELECT split, feature, tconst, num_value, text_value FROM stored"
+
+ASSEMBLED_FEATURES_SQL = f"""
+WITH {CREDIT_CTE}, {RATING_MEANS_CTE}
+SELECT i.split, i.tconst, i.endYear, d.directors, ml.ml_mean AS mlRatings, mt.mt_mean AS mtRatings, i.numVotes,
+       {fold_latin_sql('i.originalTitle')} AS originalTitle, {fold_latin_sql('i.primaryTitle')} AS primaryTitle,
+       i.runtimeMinutes, i.startYear, w.writers, CASE WHEN i.split = 'train' THEN i.label END AS label
+FROM imputed i
+JOIN director_enc d ON d.split = i.split AND d.tconst = i.tconst
+JOIN writer_enc w ON w.split = i.split AND w.tconst = i.tconst
+LEFT JOIN mt_means mt ON mt.tconst = i.tconst
+LEFT JOIN ml_means ml ON ml.tconst = i.tconst
+"""

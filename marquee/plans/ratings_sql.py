@@ -75,3 +75,18 @@ UNION ALL
 SELECT 'ml' AS feed, userId AS user_id, movieId AS movie_id, rating, ts, count(*) AS copies
 FROM ml_ratings GROUP BY ALL HAVING count(*) > 1
 """
+
+DAILY_TWEET_ACTIVITY_SQL = """
+SELECT DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS day,
+       count(*) AS n_rows, count(rating) AS n_rated, avg(rating) AS mean_rating
+FROM mt_ratings GROUP BY 1
+"""
+
+DISTINCT_TWEET_ROWS_SQL = "SELECT DISTINCT user_id, tconst, rating, ts FROM mt_ratings"
+
+TITLE_RATINGS_BOTH_FEEDS_SQL = f"""
+WITH {RATING_MEANS_CTE}
+SELECT coalesce(mt.tconst, ml.tconst) AS tconst, mt.mt_mean, coalesce(mt.n_ratings, 0) AS mt_n,
+       ml.ml_mean, coalesce(ml.n_ratings, 0) AS ml_n, coalesce(ml.ml_mean, mt.mt_mean) AS rating
+FROM mt_means mt FULL OUTER JOIN ml_means ml ON mt.tconst = ml.tconst
+"""

@@ -116,3 +116,34 @@ WITH {KEPT_TITLES_CTE}
 SELECT tconst, CAST(('0x' || substr(md5('1:' || tconst), 1, 8))::UBIGINT % 100 AS INTEGER) < 20 AS holdout
 FROM good WHERE split = 'train'
 """
+
+
+def _fold(expr: str) -> str:
+    from marquee.functions.text import fold_latin_sql
+
+    return fold_latin_sql(expr)
+
+
+FOLDED_TITLES_SQL = f"""
+SELECT shard, line, tconst, {_fold('primaryTitle')} AS primary_folded, {_fold('originalTitle')} AS original_folded
+FROM titles
+"""
+
+RENAMED_FLAGS_SQL = f"""
+WITH {KEPT_TITLES_CTE}
+SELECT split, tconst,
+       CAST(CASE WHEN {_fold('originalTitle')} <> '' AND {_fold('originalTitle')} <> {_fold('primaryTitle')} THEN 1 ELSE 0 END AS INTEGER) AS renamed
+FROM good
+"""
+
+# The insert-only title store ends holding each key's first row in source order.
+KEPT_TITLE_ROWS_SQL = f"""
+WITH {KEPT_TITLES_CTE}
+SELECT tconst, primaryTitle, originalTitle, startYear, endYear, runtimeMinutes, numVotes, label, split, shard, line
+FROM kept
+"""
+
+TITLE_ROWS_SQL = """
+SELECT tconst, primaryTitle, originalTitle, startYear, endYear, runtimeMinutes, numVotes, label, split, shard, line
+FROM titles
+"""
