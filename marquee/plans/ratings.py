@@ -135,3 +135,27 @@ def feed_exact_duplicates(mt_ratings: DataFrame, ml_ratings: DataFrame) -> DataF
     cols = ["feed", "user_id", "movie_id", "rating", "ts"]
     counted = mt.unionByName(ml).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1)
+
+
+def feed_hot_titles(mt_ratings: DataFrame, ml_ratings: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` most-rated title ids of each feed with their share of the feed's rows.
+
+    Rows are counted per id map-side; the top-k is Spark's per-partition
+    top-k and merge, so no feed's ids are gathered in one task.  Second-feed
+    rows count under their movie id (linked or not).
+    """
+    feeds = {
+        "mt": mt_ratings.select(F.col("tconst").alias("feed_id")),
+        "ml": ml_ratings.select(F.col("movieId").alias("feed_id")),
+    }
+    out = None
+    for name, rows in feeds.items():
+        counts = rows.groupBy("feed_id").agg(F.count(F.lit(1)).alias("n_rows"))
+        total = rows.agg(F.count(F.lit(1)).alias("__total"))
+        top_rows = counts.orderBy(F.col("n_rows").desc(), F.col("feed_id")).limit(top)
+        ranked = top_rows.withColumn("__one", F.lit(1)).join(F.broadcast(total.withColumn("__one", F.lit(1))), "__one")
+        ranked = ranked.select(
+            F.lit(name).alias("feed"), "feed_id", "n_rows", (F.col("n_rows") / F.col("__total")).alias("share")
+        )
+        out = ranked if out is None else out.unionByName(ranked)
+    return out

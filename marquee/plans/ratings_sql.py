@@ -90,3 +90,13 @@ SELECT coalesce(mt.tconst, ml.tconst) AS tconst, mt.mt_mean, coalesce(mt.n_ratin
        ml.ml_mean, coalesce(ml.n_ratings, 0) AS ml_n, coalesce(ml.ml_mean, mt.mt_mean) AS rating
 FROM mt_means mt FULL OUTER JOIN ml_means ml ON mt.tconst = ml.tconst
 """
+
+FEED_HOT_TITLES_SQL = """
+WITH mt AS (SELECT tconst AS feed_id, count(*) AS n_rows FROM mt_ratings GROUP BY 1),
+ml AS (SELECT movieId AS feed_id, count(*) AS n_rows FROM ml_ratings GROUP BY 1),
+mt_top AS (SELECT 'mt' AS feed, feed_id, n_rows, n_rows / (SELECT count(*) FROM mt_ratings) AS share
+           FROM mt ORDER BY n_rows DESC, feed_id LIMIT 10),
+ml_top AS (SELECT 'ml' AS feed, feed_id, n_rows, n_rows / (SELECT count(*) FROM ml_ratings) AS share
+           FROM ml ORDER BY n_rows DESC, feed_id LIMIT 10)
+SELECT * FROM mt_top UNION ALL SELECT * FROM ml_top
+"""

@@ -160,3 +160,8 @@ def year_vote_encoding(good: DataFrame) -> DataFrame:
 
 def label_class_balance(good: DataFrame) -> DataFrame:
     return good.where(F.col("split") == "train").groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+
+
+def quarantine_reason_counts(titles: DataFrame) -> DataFrame:
+    """How many kept title rows each split sets aside, by reason."""
+    return quarantined_titles(titles).groupBy("split", "reason").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -147,3 +147,8 @@ TITLE_ROWS_SQL = """
 SELECT tconst, primaryTitle, originalTitle, startYear, endYear, runtimeMinutes, numVotes, label, split, shard, line
 FROM titles
 """
+
+QUARANTINE_REASON_COUNTS_SQL = f"""
+WITH {KEPT_TITLES_CTE}
+SELECT split, reason, count(*) AS n_rows FROM checked WHERE reason IS NOT NULL GROUP BY split, reason
+"""

@@ -400,3 +400,13 @@ def append_title_shards(spark: SparkSession, folder: str) -> DataFrame:
     first_shard = titles.agg(F.min("shard")).first()[0]
     merge_new_keys(titles.where(F.col("shard") == first_shard), store)
     return read_store(spark, store)
+
+
+# ---- monitoring reports -------------------------------------------------
+
+def quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return T.quarantine_reason_counts(read_table(spark, folder, "titles"))
+
+
+def feed_hot_title_share(spark: SparkSession, folder: str) -> DataFrame:
+    return R.feed_hot_titles(read_table(spark, folder, "mt_ratings"), read_table(spark, folder, "ml_ratings"))
