@@ -25,8 +25,16 @@ CHECKED_COLUMNS = ["startYear", "endYear", "runtimeMinutes"]
 NUMERIC_COLUMNS = ["startYear", "endYear", "runtimeMinutes", "numVotes"]
 
 
-def kept_titles(titles: DataFrame) -> DataFrame:
-    """The first row of each (split, tconst) in source order; all columns."""
+def kept_titles(titles: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The first row of each (split, tconst) in source order.
+
+    All columns by default; with ``keep`` only the key, source order, the
+    checked texts and those columns, so the scan reads no more than needed
+    (the kept row depends on the source order alone).
+    """
+    if keep is not None:
+        wanted = [*TITLE_KEY, *SOURCE_ORDER, *CHECKED_COLUMNS]
+        titles = titles.select(*dict.fromkeys([*wanted, *keep]))
     return first_row_per_key(titles, TITLE_KEY, SOURCE_ORDER)
 
 
@@ -38,18 +46,20 @@ def with_quarantine_reason(df: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
-def checked_titles(titles: DataFrame) -> DataFrame:
-    return with_quarantine_reason(kept_titles(titles))
+def checked_titles(titles: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    return with_quarantine_reason(kept_titles(titles, keep))
 
 
 def quarantined_titles(titles: DataFrame) -> DataFrame:
     """Kept rows set aside because a year or runtime text cannot be read."""
-    return checked_titles(titles).where(F.col("reason").isNotNull()).select(*TITLE_KEY, *SOURCE_ORDER, "reason")
+    return checked_titles(titles, keep=[]).where(F.col("reason").isNotNull()).select(
+        *TITLE_KEY, *SOURCE_ORDER, "reason"
+    )
 
 
-def good_titles(titles: DataFrame) -> DataFrame:
-    """Kept rows that parse; one per (split, tconst), all title columns."""
-    return checked_titles(titles).where(F.col("reason").isNull()).drop("reason")
+def good_titles(titles: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Kept rows that parse; one per (split, tconst); all title columns or those of ``keep``."""
+    return checked_titles(titles, keep).where(F.col("reason").isNull()).drop("reason")
 
 
 def split_titles(titles: DataFrame) -> tuple[DataFrame, DataFrame]:

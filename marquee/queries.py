@@ -25,8 +25,8 @@ def _tables(spark: SparkSession, folder: str):
     return load_movie_tables(spark, folder)
 
 
-def _good(spark: SparkSession, folder: str) -> DataFrame:
-    return T.good_titles(read_table(spark, folder, "titles"))
+def _good(spark: SparkSession, folder: str, keep: list[str] | None = None) -> DataFrame:
+    return T.good_titles(read_table(spark, folder, "titles"), keep)
 
 
 # ---- titles -------------------------------------------------------------
@@ -56,33 +56,33 @@ def parse_sentinel_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def impute_split_means(spark: SparkSession, folder: str) -> DataFrame:
-    return T.impute_split_means(_good(spark, folder)).select(
+    return T.impute_split_means(_good(spark, folder, ["numVotes"])).select(
         "split", "tconst", "startYear", "endYear", "runtimeMinutes", "numVotes"
     )
 
 
 def renamed_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return T.renamed_flags(_good(spark, folder))
+    return T.renamed_flags(_good(spark, folder, ["primaryTitle", "originalTitle"]))
 
 
 def split_column_means(spark: SparkSession, folder: str) -> DataFrame:
-    return T.split_column_means(_good(spark, folder))
+    return T.split_column_means(_good(spark, folder, ["numVotes"]))
 
 
 def title_source_ordinals(spark: SparkSession, folder: str) -> DataFrame:
-    return T.title_source_ordinals(_good(spark, folder))
+    return T.title_source_ordinals(_good(spark, folder, []))
 
 
 def year_vote_encoding(spark: SparkSession, folder: str) -> DataFrame:
-    return T.year_vote_encoding(_good(spark, folder))
+    return T.year_vote_encoding(_good(spark, folder, ["numVotes"]))
 
 
 def label_class_balance(spark: SparkSession, folder: str) -> DataFrame:
-    return T.label_class_balance(_good(spark, folder))
+    return T.label_class_balance(_good(spark, folder, ["label"]))
 
 
 def holdout_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    return FT.holdout_assignment(_good(spark, folder))
+    return FT.holdout_assignment(_good(spark, folder, []))
 
 
 # ---- ratings ------------------------------------------------------------
@@ -106,29 +106,30 @@ def unlinked_second_feed_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_available_rating(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return R.best_available_rating(T.good_titles(t.titles), t.mt_ratings, t.ml_ratings, t.ml_links)
+    return R.best_available_rating(T.good_titles(t.titles, []), t.mt_ratings, t.ml_ratings, t.ml_links)
 
 
 def rescaled_best_rating(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    best = R.best_available_rating(T.good_titles(t.titles), t.mt_ratings, t.ml_ratings, t.ml_links, ml_scale=2.0)
+    best = R.best_available_rating(T.good_titles(t.titles, []), t.mt_ratings, t.ml_ratings, t.ml_links, ml_scale=2.0)
     return best.select("split", "tconst", "rating", "source")
 
 
 def split_rating_features(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return R.split_rating_features(T.good_titles(t.titles), t.mt_ratings, t.ml_ratings, t.ml_links)
+    return R.split_rating_features(T.good_titles(t.titles, []), t.mt_ratings, t.ml_ratings, t.ml_links)
 
 
 def rating_coverage_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return R.rating_coverage_counts(R.best_available_rating(T.good_titles(t.titles), t.mt_ratings, t.ml_ratings, t.ml_links))
+    good = T.good_titles(t.titles, [])
+    return R.rating_coverage_counts(R.best_available_rating(good, t.mt_ratings, t.ml_ratings, t.ml_links))
 
 
 def custom_sql_title_feature(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct raters per title, stated as a caller's SQL statement over the tweet feed."""
     feed = read_table(spark, folder, "mt_ratings")
-    return R.sql_title_feature(spark, R.DISTINCT_RATERS_STATEMENT, _good(spark, folder), feed=feed)
+    return R.sql_title_feature(spark, R.DISTINCT_RATERS_STATEMENT, _good(spark, folder, []), feed=feed)
 
 
 def approx_distinct_raters_per_title(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,19 +155,19 @@ def writer_credit_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def director_vote_encoding(spark: SparkSession, folder: str) -> DataFrame:
-    return C.director_vote_encoding(_good(spark, folder), read_table(spark, folder, "directing"))
+    return C.director_vote_encoding(_good(spark, folder, ["numVotes"]), read_table(spark, folder, "directing"))
 
 
 def writer_vote_encoding(spark: SparkSession, folder: str) -> DataFrame:
-    return C.writer_vote_encoding(_good(spark, folder), read_table(spark, folder, "writing"))
+    return C.writer_vote_encoding(_good(spark, folder, ["numVotes"]), read_table(spark, folder, "writing"))
 
 
 def writer_slots_wide(spark: SparkSession, folder: str) -> DataFrame:
-    return C.writer_slots_wide(_good(spark, folder), read_table(spark, folder, "writing"))
+    return C.writer_slots_wide(_good(spark, folder, ["numVotes"]), read_table(spark, folder, "writing"))
 
 
 def director_group_mean_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return C.director_group_mean_rows(_good(spark, folder), read_table(spark, folder, "directing"))
+    return C.director_group_mean_rows(_good(spark, folder, ["numVotes"]), read_table(spark, folder, "directing"))
 
 
 def orphan_credit_rows(spark: SparkSession, folder: str) -> DataFrame:
