@@ -146,7 +146,7 @@ def holdout_assignment(good: DataFrame, seed: int = 1, percent: int = 20) -> Dat
 
 
 def evaluate_fixed_scores(features: DataFrame, seed: int = 1, votes_scale: float = 1000.0) -> DataFrame:
-    """Holdout log loss and accuracy of the stand-in score numVotes / (numVotes + scale)."""
+    """Holdout log loss and accuracy of the fixed score numVotes / (numVotes + scale), a check of the evaluation itself."""
     rows = training_rows(features).where(F.col("numVotes").isNotNull() & holdout_flag(F.col("tconst"), seed))
     p = F.col("numVotes") / (F.col("numVotes") + F.lit(votes_scale))
     y = F.col("label").cast("double")
