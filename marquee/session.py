@@ -42,11 +42,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    Taken from ``spark.checkpoint.dir``; when the session has none, a fresh
-    local folder is created and registered (only suitable for local runs).
+    Taken from ``spark.checkpoint.dir``.  Only a local-mode session without one
+    gets a fresh local folder; on a cluster a machine-local folder would not be
+    visible to the executors, so the setting is required there.
     """
     base = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="marquee-")
         spark.conf.set(CHECKPOINT_DIR_KEY, base)
     if spark.sparkContext.getCheckpointDir() is None:
