@@ -33,6 +33,21 @@ def fill_with_means(
     return filled.drop(*[f"{c}{suffix}" for c in cols])
 
 
+def target_encoding_tables(
+    rows: DataFrame, by: Sequence[str], category: str, target: str, out: str
+) -> tuple[DataFrame, DataFrame]:
+    """(encoding, fill): per (group, category) mean of the filled target, and per group fill mean.
+
+    The fill mean is the mean of the group's present targets; the fill table
+    has one row per group of a low-cardinality key and is broadcast.
+    """
+    fill = rows.groupBy(*by).agg(F.avg(target).alias("__fill"))
+    filled = rows.join(F.broadcast(fill), list(by), "left").withColumn(
+        "__t", F.coalesce(F.col(target), F.col("__fill"))
+    )
+    return filled.groupBy(*by, category).agg(F.avg("__t").alias(out)), fill
+
+
 def target_encode(
     df: DataFrame,
     by: Sequence[str],

@@ -45,6 +45,20 @@ def director_vote_encoding(good: DataFrame, directing: DataFrame, fit_split: str
     return enc.select(*TITLE_KEY, "director", "directors")
 
 
+def director_encoding_tables(good: DataFrame, directing: DataFrame, fit_split: str | None = None):
+    """(encoding, fill) of first directors: per (split, director) mean filled votes, per split fill mean.
+
+    With ``fit_split`` both come from that split's titles only.
+    """
+    from marquee.operators.encode import target_encoding_tables
+
+    first = first_credit(directing, "director").select(F.col("movie").alias("tconst"), "director")
+    rows = good.select(*TITLE_KEY, present(F.col("numVotes")).alias("v")).join(first, "tconst", "left")
+    if fit_split is not None:
+        rows = rows.where(F.col("split") == fit_split)
+    return target_encoding_tables(rows, ["split"], "director", "v", "directors")
+
+
 def writer_person_values(good: DataFrame, writing: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     targets = good.select("split", "tconst", present(F.col("numVotes")).alias("v"))
     return credit_target_values(writing, "writer", targets, "split", "tconst", "v")

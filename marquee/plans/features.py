@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 
 from marquee.functions.scoring import holdout_flag, log_loss_term
 from marquee.functions.text import fold_latin
-from marquee.plans.credits import director_vote_encoding, writer_vote_encoding
-from marquee.plans.ratings import best_available_rating
+from marquee.functions.values import present
+from marquee.operators.encode import credit_value
+from marquee.operators.keys import join_null_safe
+from marquee.plans.credits import director_encoding_tables, first_credit, writer_person_values
+from marquee.plans.ratings import crosswalk_rating_means, tweet_rating_means
 from marquee.plans.titles import TITLE_KEY, good_titles, impute_split_means, with_source_ordinals
 from marquee.session import materialize
 from marquee.sources.tables import MovieTables
@@ -37,22 +40,46 @@ FEATURE_TABLE_COLUMNS = [
 def title_feature_table(tables: MovieTables, fit_split: str | None = None, good: DataFrame | None = None) -> DataFrame:
     """Raw tables to one feature row per good title of each split.
 
-    The good titles feed six branches of the plan, so they are written once
-    (see ``materialize``) unless the caller passes an already stored copy.
+    One wide frame per title collects every lookup keyed by the title id in
+    consecutive joins on that key (both feed means, first director, first
+    writer), then the director and writer statistics join on (split, person);
+    no branch is joined back on the title key.  The good titles feed several
+    branches, so they are written once (see ``materialize``) unless the caller
+    passes an already stored copy.
     """
     if good is None:
         good = materialize(good_titles(tables.titles), "good-titles")
-    ordered = with_source_ordinals(good)
-    filled = impute_split_means(ordered, fit_split=fit_split).select(
-        *TITLE_KEY, "ord", "startYear", "endYear", "runtimeMinutes", "numVotes", "label",
-        renamed_flag_from_titles().alias("renamed"),
+    stat_split = F.col("split") if fit_split is None else F.lit(fit_split)
+    ordered = with_source_ordinals(good).withColumn("__v", present(F.col("numVotes")))
+    base = impute_split_means(ordered, fit_split=fit_split).select(
+        *TITLE_KEY, "ord", "startYear", "endYear", "runtimeMinutes", "numVotes", "label", "__v",
+        renamed_flag_from_titles().alias("renamed"), stat_split.alias("__stat_split"),
     )
-    rating = best_available_rating(good, tables.mt_ratings, tables.ml_ratings, tables.ml_links).select(
-        *TITLE_KEY, "rating"
+    mt = tweet_rating_means(tables.mt_ratings).select("tconst", "mt_mean")
+    ml = crosswalk_rating_means(tables.ml_ratings, tables.ml_links).select("tconst", "ml_mean")
+    first_director = first_credit(tables.directing, "director").select(F.col("movie").alias("tconst"), "director")
+    first_writer = first_credit(tables.writing, "writer").select(
+        F.col("movie").alias("tconst"), "writer", F.lit(True).alias("__credited")
+    )
+    wide = (
+        base.join(mt, "tconst", "left").join(ml, "tconst", "left")
+        .join(first_director, "tconst", "left").join(first_writer, "tconst", "left")
+    )
+    director_enc, director_fill = director_encoding_tables(good, tables.directing, fit_split)
+    wide = join_null_safe(wide, director_enc.withColumnRenamed("split", "__stat_split"), ["__stat_split", "director"], "left")
+    if fit_split is not None:
+        wide = wide.join(F.broadcast(director_fill.withColumnRenamed("split", "__stat_split")), ["__stat_split"], "left")
+        wide = wide.withColumn("directors", F.coalesce(F.col("directors"), F.col("__fill"))).drop("__fill")
+    per_group_person, per_person, per_group_fill = writer_person_values(good, tables.writing)
+    wide = join_null_safe(wide, per_group_person.withColumnRenamed("split", "__stat_split"), ["__stat_split", "writer"], "left")
+    wide = join_null_safe(wide, per_person, ["writer"], "left")
+    wide = wide.join(F.broadcast(per_group_fill.withColumnRenamed("split", "__stat_split")), ["__stat_split"], "left")
+    table = wide.withColumns(
+        {
+            "rating": F.coalesce(F.col("ml_mean"), F.col("mt_mean")),
+            "writers": F.when(F.col("__credited"), credit_value()),
+        }
     )
-    directors = director_vote_encoding(good, tables.directing, fit_split=fit_split).select(*TITLE_KEY, "directors")
-    writers = writer_vote_encoding(good, tables.writing, fit_split=fit_split).select(*TITLE_KEY, "writers")
-    table = filled.join(rating, TITLE_KEY, "left").join(directors, TITLE_KEY, "left").join(writers, TITLE_KEY, "left")
     return table.select(*FEATURE_TABLE_COLUMNS)
 
 
