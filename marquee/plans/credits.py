@@ -120,8 +120,12 @@ def director_group_mean_rows(good: DataFrame, directing: DataFrame, split: str =
 
 
 def orphan_credit_rows(titles: DataFrame, directing: DataFrame, writing: DataFrame) -> DataFrame:
-    """Credit rows whose movie is no title of any split."""
-    ids = titles.select(F.col("tconst").alias("movie")).distinct()
+    """Credit rows whose movie is no title of any split.
+
+    The anti-join needs no distinct title ids: repeated ids on its right side
+    do not change which credit rows survive.
+    """
+    ids = titles.select(F.col("tconst").alias("movie"))
     d = directing.join(ids, "movie", "left_anti").select(
         F.lit("director").alias("kind"), "movie", F.col("director").alias("person"), "pos"
     )

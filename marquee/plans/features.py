@@ -122,16 +122,31 @@ PROFILED_FEATURES = ["directors", "endYear", "rating", "numVotes", "runtimeMinut
 
 
 def feature_profile_by_split(features: DataFrame) -> DataFrame:
-    """Rows, missing values, mean, min and max of each feature per split."""
-    long = features.select("split", *[F.col(c).cast("double") for c in PROFILED_FEATURES]).unpivot(
-        ["split"], PROFILED_FEATURES, "feature", "value"
+    """Rows, missing values, mean, min and max of each feature per split.
+
+    One aggregation per split computes every statistic of every feature; only
+    its few result rows are then turned into one row per (split, feature).
+    """
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for c in PROFILED_FEATURES:
+        v = F.col(c).cast("double")
+        aggs += [
+            F.count_if(v.isNull()).alias(f"{c}__missing"), F.avg(v).alias(f"{c}__mean"),
+            F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max"),
+        ]
+    wide = features.groupBy("split").agg(*aggs)
+    stats = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("feature"), F.col(f"{c}__missing").alias("n_missing"), F.col(f"{c}__mean").alias("mean"),
+                F.col(f"{c}__min").alias("min_value"), F.col(f"{c}__max").alias("max_value"),
+            )
+            for c in PROFILED_FEATURES
+        ]
     )
-    return long.groupBy("split", "feature").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("value").isNull()).alias("n_missing"),
-        F.avg("value").alias("mean"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
+    long = wide.select("split", "n", F.explode(stats).alias("s"))
+    return long.select(
+        "split", "s.feature", "n", "s.n_missing", "s.mean", "s.min_value", "s.max_value"
     )
 
 
