@@ -150,20 +150,22 @@ def feature_profile_by_split(features: DataFrame) -> DataFrame:
     )
 
 
-def scaling_statistics(rows: DataFrame, cols: list[str]) -> DataFrame:
-    """One row: mean and population deviation of each column over present values."""
+def scaling_statistics(rows: DataFrame, cols: list[str], by: list[str] | None = None) -> DataFrame:
+    """Mean and population deviation of each column over present values: one row, or one per group of ``by``."""
     aggs = []
     for c in cols:
         aggs += [F.avg(c).alias(f"{c}__mean"), F.stddev_pop(c).alias(f"{c}__sd")]
-    return rows.agg(*aggs)
+    return rows.groupBy(*by).agg(*aggs) if by else rows.agg(*aggs)
 
 
-def standardized(rows: DataFrame, stats: DataFrame, cols: list[str], prefix: str = "z_") -> DataFrame:
+def standardized(rows: DataFrame, stats: DataFrame, cols: list[str], prefix: str = "z_",
+                 by: list[str] | None = None) -> DataFrame:
     """z = (x - mean) / sd per column; a constant column gives 0 and null stays null.
 
-    ``stats`` is the single row of ``scaling_statistics`` and is broadcast.
+    ``stats`` comes from ``scaling_statistics``: a single row, or one row per
+    group of a low-cardinality ``by`` key (such as a split); it is broadcast.
     """
-    out = _attach_single_row(rows, stats)
+    out = rows.join(F.broadcast(stats), by, "left") if by else _attach_single_row(rows, stats)
     for c in cols:
         m, s = F.col(f"{c}__mean"), F.col(f"{c}__sd")
         z = F.when(F.col(c).isNull(), F.lit(None).cast("double")).when(s == 0, F.lit(0.0)).otherwise((F.col(c) - m) / s)
