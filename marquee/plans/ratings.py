@@ -108,9 +108,20 @@ def sql_title_feature(spark: SparkSession, statement: str, good: DataFrame, key:
     return good.select(*TITLE_KEY).join(result, key)
 
 
-def approx_distinct_raters(mt_ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per title id (HyperLogLog++, mergeable map-side)."""
-    return mt_ratings.groupBy("tconst").agg(F.approx_count_distinct("user_id", rsd).alias("n_raters_est")).select(
+def approx_distinct_raters(mt_ratings: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct users per title id, as an estimate within a few percent.
+
+    By default the count is exact: (title, user) pairs are de-duplicated
+    map-side and counted per title, which on long-tailed feeds shuffles less
+    than one sketch per title and partition and meets any error bound.  With
+    ``rsd`` a HyperLogLog++ sketch of that relative deviation is used instead,
+    for feeds where single titles hold very many rows per partition.
+    """
+    if rsd is None:
+        est = F.count_distinct("user_id")
+    else:
+        est = F.approx_count_distinct("user_id", rsd)
+    return mt_ratings.groupBy("tconst").agg(est.alias("n_raters_est")).select(
         canonical_title_id(F.col("tconst")).alias("tconst"), "n_raters_est"
     )
 

@@ -5,15 +5,18 @@ import os
 import pytest
 
 from marquee import queries as Q
+from marquee.plans.ratings import approx_distinct_raters
 from marquee.sources.tables import read_table
 
 
+@pytest.mark.parametrize("rsd", [None, 0.01])
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_distinct_raters_within_five_percent(spark, folder_name):
+def test_distinct_raters_within_five_percent(spark, folder_name, rsd):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
-    feed = read_table(spark, folder, "mt_ratings").toPandas()
+    table = read_table(spark, folder, "mt_ratings")
+    feed = table.toPandas()
     exact = feed.groupby("tconst")["user_id"].nunique()
-    got = {r.tconst: r.n_raters_est for r in Q.approx_distinct_raters_per_title(spark, folder).collect()}
+    got = {r.tconst: r.n_raters_est for r in approx_distinct_raters(table, rsd).collect()}
     assert len(got) == len(exact)
     for tconst, n in exact.items():
         est = got[f"tt{tconst:07d}"]
