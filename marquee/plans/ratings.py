@@ -105,7 +105,8 @@ def sql_title_feature(spark: SparkSession, statement: str, good: DataFrame, key:
     """
     result = spark.sql(statement, **frames)
     result = result.withColumn(key, canonical_title_id(F.col(key)))
-    return good.select(*TITLE_KEY).join(result, key)
+    values = [c for c in result.columns if c != key]
+    return good.select(*TITLE_KEY).join(result, key).select(*TITLE_KEY, *values)
 
 
 def approx_distinct_raters(mt_ratings: DataFrame, rsd: float | None = None) -> DataFrame:
