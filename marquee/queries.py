@@ -39,10 +39,12 @@ def quarantine_bad_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_title_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Title ids on more than one row of a split, with the row kept (first in shard, line order) and whether all rows agree."""
     return T.repeated_title_rows(read_table(spark, folder, "titles"))
 
 
 def fold_title_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every title row with both titles folded to plain Latin letters (null becomes empty)."""
     titles = read_table(spark, folder, "titles")
     return titles.select(
         "shard", "line", "tconst",
@@ -52,75 +54,91 @@ def fold_title_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_sentinel_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every title row with years, runtime and votes parsed to integers, missing markers as null, and a validity flag."""
     return T.parse_sentinel_values(read_table(spark, folder, "titles"))
 
 
 def impute_split_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Good titles with missing years, runtime and votes filled by the mean of their own split."""
     return T.impute_split_means(_good(spark, folder, ["numVotes"])).select(
         "split", "tconst", "startYear", "endYear", "runtimeMinutes", "numVotes"
     )
 
 
 def renamed_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Good titles flagged 1 when the folded original title is non-empty and differs from the folded display title."""
     return T.renamed_flags(_good(spark, folder, ["primaryTitle", "originalTitle"]))
 
 
 def split_column_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Per split: number of good titles and the means of the parsed numeric columns (the fill values)."""
     return T.split_column_means(_good(spark, folder, ["numVotes"]))
 
 
 def title_source_ordinals(spark: SparkSession, folder: str) -> DataFrame:
+    """Good titles numbered 0..n-1 within each split in source order (shard, then line)."""
     return T.title_source_ordinals(_good(spark, folder, []))
 
 
 def year_vote_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Good titles with the mean vote count of their start-year text group within the split."""
     return T.year_vote_encoding(_good(spark, folder, ["numVotes"]))
 
 
 def label_class_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Good train titles counted by label value."""
     return T.label_class_balance(_good(spark, folder, ["label"]))
 
 
 def holdout_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Good train titles with the seeded MD5 holdout flag (about a fifth are held out)."""
     return FT.holdout_assignment(_good(spark, folder, []))
 
 
 # ---- ratings ------------------------------------------------------------
 
 def canonical_title_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Crosswalk rows with the numeric title id turned into the canonical text id."""
     links = read_table(spark, folder, "ml_links")
     return links.select("movieId", "imdbId", canonical_title_id(F.col("imdbId")).alias("tconst"))
 
 
 def tweet_rating_mean_per_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and count of non-null tweet ratings per title id."""
     return R.tweet_rating_means(read_table(spark, folder, "mt_ratings"))
 
 
 def crosswalk_rating_mean_per_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean second-feed rating per title id through the crosswalk; linked movie ids pool their rows."""
     return R.crosswalk_rating_means(read_table(spark, folder, "ml_ratings"), read_table(spark, folder, "ml_links"))
 
 
 def unlinked_second_feed_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Second-feed movie ids that the crosswalk cannot map to a title, with their row counts."""
     return R.unlinked_second_feed_ratings(read_table(spark, folder, "ml_ratings"), read_table(spark, folder, "ml_links"))
 
 
 def best_available_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Each good title's rating: the second feed's mean if any, else the tweet mean, with its source."""
     t = _tables(spark, folder)
     return R.best_available_rating(T.good_titles(t.titles, []), t.mt_ratings, t.ml_ratings, t.ml_links)
 
 
 def rescaled_best_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Best available rating on a 0 to 10 scale: second-feed means doubled before taking precedence."""
     t = _tables(spark, folder)
     best = R.best_available_rating(T.good_titles(t.titles, []), t.mt_ratings, t.ml_ratings, t.ml_links, ml_scale=2.0)
     return best.select("split", "tconst", "rating", "source")
 
 
 def split_rating_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Both feeds' per-title means restricted to each split's good titles, as stored rating features."""
     t = _tables(spark, folder)
     return R.split_rating_features(T.good_titles(t.titles, []), t.mt_ratings, t.ml_ratings, t.ml_links)
 
 
 def rating_coverage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per split: good titles with a rating, without one, and in total."""
     t = _tables(spark, folder)
     good = T.good_titles(t.titles, [])
     return R.rating_coverage_counts(R.best_available_rating(good, t.mt_ratings, t.ml_ratings, t.ml_links))
@@ -133,44 +151,54 @@ def custom_sql_title_feature(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_raters_per_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users per title id in the tweet feed (an estimate within a few percent; exact by default)."""
     return R.approx_distinct_raters(read_table(spark, folder, "mt_ratings"))
 
 
 def approx_rating_quantiles_per_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of each title's non-null tweet ratings."""
     return R.approx_rating_quantiles(read_table(spark, folder, "mt_ratings"))
 
 
 def feed_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows delivered more than once in either rating feed, with how often each occurs."""
     return R.feed_exact_duplicates(read_table(spark, folder, "mt_ratings"), read_table(spark, folder, "ml_ratings"))
 
 
 # ---- credits ------------------------------------------------------------
 
 def first_director_per_title(spark: SparkSession, folder: str) -> DataFrame:
+    """The first director credit (smallest file position) of each credited movie."""
     return C.first_credit(read_table(spark, folder, "directing"), "director")
 
 
 def writer_credit_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every writer credit numbered 1, 2, ... within its movie in file order."""
     return C.credit_positions(read_table(spark, folder, "writing"), "writer")
 
 
 def director_vote_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Each good title's first director encoded as the mean vote count of that director's titles in the split."""
     return C.director_vote_encoding(_good(spark, folder, ["numVotes"]), read_table(spark, folder, "directing"))
 
 
 def writer_vote_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Each good title's first writer encoded by the mean vote count over all of that writer's credits."""
     return C.writer_vote_encoding(_good(spark, folder, ["numVotes"]), read_table(spark, folder, "writing"))
 
 
 def writer_slots_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per credited movie with the train encodings of its first five writer credits."""
     return C.writer_slots_wide(_good(spark, folder, ["numVotes"]), read_table(spark, folder, "writing"))
 
 
 def director_group_mean_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every director credit of a good train title with the mean vote count of its director's credits."""
     return C.director_group_mean_rows(_good(spark, folder, ["numVotes"]), read_table(spark, folder, "directing"))
 
 
 def orphan_credit_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Director and writer credit rows whose movie is no title of any split."""
     t = _tables(spark, folder)
     return C.orphan_credit_rows(t.titles, t.directing, t.writing)
 
@@ -184,6 +212,7 @@ def title_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def title_feature_table_train_fitted(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature table with every fill and encoding statistic fitted on train and applied to all splits."""
     return FT.title_feature_table(_tables(spark, folder), fit_split="train")
 
 
@@ -192,26 +221,32 @@ def _features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_profile_by_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, missing values, mean, min and max of each feature column per split."""
     return FT.feature_profile_by_split(_features(spark, folder))
 
 
 def complete_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Train rows of the feature table with no missing value, the rows the rated model may use."""
     return FT.complete_feature_rows(_features(spark, folder))
 
 
 def split_by_rating_presence(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feature row tagged 'rated' or 'unrated' by whether its rating is present."""
     return FT.split_by_rating_presence(_features(spark, folder))
 
 
 def model_input_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled train rows as a numeric label and the two feature arrays (without and with the rating)."""
     return FT.model_input_vectors(_features(spark, folder))
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Z-scores of the seven base features over the labelled train rows (population deviation)."""
     return FT.standardize_features(_features(spark, folder))
 
 
 def evaluate_fixed_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout log loss and accuracy of a fixed vote-based score, a check of the evaluation itself."""
     return FT.evaluate_fixed_scores(_features(spark, folder))
 
 
@@ -293,6 +328,7 @@ def score_titles_routed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prediction_class_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted true and false counts per scored split, both values listed."""
     from marquee.models.fallback import class_counts
 
     return class_counts(score_titles_routed(spark, folder))
@@ -337,6 +373,7 @@ def _feed_stream(spark: SparkSession, folder: str, name: str, schema: str) -> Da
 
 
 def stream_tweet_rating_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-title tweet rating means kept current while the feed streams in; returns the final table."""
     from marquee.sources.schemas import TWEET_FEED_SCHEMA
     from marquee.streaming.feeds import tweet_rating_means_stream
     from marquee.streaming.upsert import read_upserted
@@ -347,6 +384,7 @@ def stream_tweet_rating_means(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_crosswalk_rating_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-title second-feed means kept current while that feed streams in against the crosswalk."""
     from marquee.sources.schemas import SECOND_FEED_SCHEMA
     from marquee.streaming.feeds import crosswalk_rating_means_stream
     from marquee.streaming.upsert import read_upserted
@@ -358,6 +396,7 @@ def stream_crosswalk_rating_means(spark: SparkSession, folder: str) -> DataFrame
 
 
 def stream_daily_tweet_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Tweet ratings and their mean per UTC day of event time, kept current while the feed streams in."""
     from marquee.sources.schemas import TWEET_FEED_SCHEMA
     from marquee.streaming.feeds import daily_tweet_activity_stream
     from marquee.streaming.upsert import read_upserted
@@ -368,6 +407,7 @@ def stream_daily_tweet_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dedup_tweet_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct tweet feed row passed on once while the feed streams in."""
     from marquee.sources.schemas import TWEET_FEED_SCHEMA
     from marquee.streaming.feeds import dedup_feed_stream
 
@@ -377,6 +417,7 @@ def stream_dedup_tweet_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_upsert_title_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """A per-title rating table upserted as both feeds stream in."""
     from marquee.sources.schemas import SECOND_FEED_SCHEMA, TWEET_FEED_SCHEMA
     from marquee.streaming.feeds import title_ratings_upsert_stream
     from marquee.streaming.upsert import read_upserted
@@ -406,8 +447,10 @@ def append_title_shards(spark: SparkSession, folder: str) -> DataFrame:
 # ---- monitoring reports -------------------------------------------------
 
 def quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per split and reason, how many kept title rows are set aside."""
     return T.quarantine_reason_counts(read_table(spark, folder, "titles"))
 
 
 def feed_hot_title_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed, the ten most-rated ids and their share of the feed's rows."""
     return R.feed_hot_titles(read_table(spark, folder, "mt_ratings"), read_table(spark, folder, "ml_ratings"))
