@@ -111,3 +111,10 @@ def test_ingest_quarantines_malformed_lines_across_restarts(spark):
     run()
     assert _rows(spark.read.parquet(f"{base}/table")) == [(1, 137429, 8.0, 100), (2, 5, None, 101), (3, 6, 5.0, 102)]
     assert sorted(r.line for r in spark.read.parquet(f"{base}/quarantine").collect()) == ["7::8", "abc::1::2::3"]
+
+
+def test_dedup_within_delay_passes_each_distinct_row_once(spark):
+    base = _run_in_two_steps(spark, lambda s, b: dedup_feed_stream(_mt(s, b), f"{b}/t", f"{b}/ck", within="60 days"))
+    got = [tuple(r) for r in spark.read.parquet(f"{base}/t").collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == set(TWEETS_1 + TWEETS_2)
