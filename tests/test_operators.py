@@ -4,7 +4,6 @@ import random
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from marquee.operators.keys import first_row_per_key, repeated_keys
 from marquee.operators.ordinal import number_within_groups

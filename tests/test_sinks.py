@@ -3,7 +3,6 @@
 import math
 import tempfile
 
-from pyspark.sql import functions as F
 
 from marquee.plans.append import merge_new_keys, read_store
 from marquee.sources.schemas import TITLES_SCHEMA
