@@ -59,9 +59,14 @@ def feature_store_rows(tables: MovieTables, good: DataFrame) -> DataFrame:
 
 
 def write_feature_store(rows: DataFrame, path: str) -> None:
-    """Store one table per split and feature, replacing every table of an earlier run."""
+    """Store one table per split and feature, replacing every table of an earlier run.
+
+    Rows are range-partitioned on (table, tconst) first, so each task writes a
+    contiguous slice (one or two table folders) instead of a small file into
+    every folder, while a large table still spreads over several tasks.
+    """
     named = rows.withColumn("table", F.concat_ws("_", "split", "feature"))
-    named.write.mode("overwrite").partitionBy("table").parquet(path)
+    named.repartitionByRange("table", "tconst").write.mode("overwrite").partitionBy("table").parquet(path)
 
 
 def read_feature_store(spark: SparkSession, path: str, tables: list[str] | None = None) -> DataFrame:

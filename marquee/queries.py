@@ -17,7 +17,7 @@ from marquee.plans import features as FT
 from marquee.plans import ratings as R
 from marquee.plans import titles as T
 from marquee.plans.jobs import read_feature_table, write_feature_job
-from marquee.session import run_dir
+from marquee.session import materialize, run_dir
 from marquee.sources.tables import load_movie_tables, read_table
 
 
@@ -278,7 +278,8 @@ def feature_store_tables(spark: SparkSession, folder: str) -> DataFrame:
 
     t = _tables(spark, folder)
     path = f"{run_dir(spark, 'feature-store')}/store"
-    write_feature_store(feature_store_rows(t, T.good_titles(t.titles)), path)
+    good = materialize(T.good_titles(t.titles), "good-titles")
+    write_feature_store(feature_store_rows(t, good), path)
     return read_feature_store(spark, path)
 
 
@@ -288,7 +289,8 @@ def assemble_from_feature_store(spark: SparkSession, folder: str) -> DataFrame:
 
     t = _tables(spark, folder)
     path = f"{run_dir(spark, 'feature-store')}/store"
-    write_feature_store(feature_store_rows(t, T.good_titles(t.titles)), path)
+    good = materialize(T.good_titles(t.titles), "good-titles")
+    write_feature_store(feature_store_rows(t, good), path)
     return assemble_from_store(read_feature_store(spark, path))
 
 
