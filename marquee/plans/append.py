@@ -32,7 +32,10 @@ def merge_new_keys(batch: DataFrame, store: str) -> None:
     spark = batch.sparkSession
     first = first_row_per_key(batch, STORE_KEY, ["shard", "line"])
     if _exists(spark, store):
-        held = spark.read.parquet(store).select(*STORE_KEY)
+        # The splits a batch touches are few (a shard feeds one); listing them
+        # lets the store scan prune to those partitions.
+        splits = [r["split"] for r in batch.select("split").distinct().collect()]
+        held = spark.read.parquet(store).where(F.col("split").isin(splits)).select(*STORE_KEY)
         first = first.join(held, STORE_KEY, "left_anti")
     first.select(*TITLES_COLUMNS).write.mode("append").partitionBy("split").parquet(store)
 
