@@ -45,13 +45,22 @@ def read_landed_tables(spark: SparkSession, landed: str) -> dict[str, DataFrame]
 
 
 def ingest_landed_files(spark: SparkSession, landed: str, out: str) -> DataFrame:
-    """Write the six raw tables under ``out`` (overwrite) and report their row counts."""
-    counts = []
-    for name, df in read_landed_tables(spark, landed).items():
+    """Write the six raw tables under ``out`` (overwrite) and report their row counts.
+
+    The six writes are independent, so they are submitted from a thread pool
+    and their Spark jobs share the cluster.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def store(name: str, df: DataFrame) -> DataFrame:
         path = f"{out.rstrip('/')}/{name}.parquet"
         df.write.mode("overwrite").parquet(path)
         stored = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows"))
-        counts.append(stored.select(F.lit(name).alias("table_name"), "n_rows"))
+        return stored.select(F.lit(name).alias("table_name"), "n_rows")
+
+    tables = read_landed_tables(spark, landed)
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        counts = [f.result() for f in [pool.submit(store, name, df) for name, df in tables.items()]]
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)
