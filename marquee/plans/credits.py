@@ -86,11 +86,9 @@ def writer_values_for_split(good: DataFrame, writing: DataFrame, split: str) ->
     """Every writer's encoded value as computed for one split: (writer, value)."""
     per_group_person, per_person, per_group_fill = writer_person_values(good, writing)
     stats = per_group_person.where(F.col("split") == split).drop("split")
-    fill = per_group_fill.where(F.col("split") == split).drop("split")
-    values = join_null_safe(per_person, stats, ["writer"], "left")
-    values = values.withColumn("__split", F.lit(split)).join(
-        F.broadcast(fill.withColumn("__split", F.lit(split))), ["__split"], "left"
-    )
+    fill_row = per_group_fill.where(F.col("split") == split).first()
+    fill = None if fill_row is None else fill_row["__fill"]
+    values = join_null_safe(per_person, stats, ["writer"], "left").withColumn("__fill", F.lit(fill).cast("double"))
     return values.select("writer", credit_value().alias("value"))
 
 

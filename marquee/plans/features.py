@@ -162,22 +162,29 @@ def standardized(rows: DataFrame, stats: DataFrame, cols: list[str], prefix: str
                  by: list[str] | None = None) -> DataFrame:
     """z = (x - mean) / sd per column; a constant column gives 0 and null stays null.
 
-    ``stats`` comes from ``scaling_statistics``: a single row, or one row per
-    group of a low-cardinality ``by`` key (such as a split); it is broadcast.
+    ``stats`` comes from ``scaling_statistics``: one row of statistics, applied
+    as literals, or one row per group of a low-cardinality ``by`` key (such as
+    a split), broadcast and joined on that key.
     """
-    out = rows.join(F.broadcast(stats), by, "left") if by else _attach_single_row(rows, stats)
+    if by:
+        out = rows.join(F.broadcast(stats), by, "left")
+        mean = {c: F.col(f"{c}__mean") for c in cols}
+        sd = {c: F.col(f"{c}__sd") for c in cols}
+    else:
+        row = stats.first()
+        out = rows
+        mean = {c: F.lit(row[f"{c}__mean"]).cast("double") for c in cols}
+        sd = {c: F.lit(row[f"{c}__sd"]).cast("double") for c in cols}
     for c in cols:
-        m, s = F.col(f"{c}__mean"), F.col(f"{c}__sd")
-        z = F.when(F.col(c).isNull(), F.lit(None).cast("double")).when(s == 0, F.lit(0.0)).otherwise((F.col(c) - m) / s)
+        z = (
+            F.when(F.col(c).isNull(), F.lit(None).cast("double"))
+            .when(sd[c] == 0, F.lit(0.0))
+            .otherwise((F.col(c) - mean[c]) / sd[c])
+        )
         out = out.withColumn(f"{prefix}{c}", z)
     return out.drop(*[f"{c}__mean" for c in cols], *[f"{c}__sd" for c in cols])
 
 
-def _attach_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row DataFrame to every row via a broadcast equi-join on a constant key."""
-    return rows.withColumn("__one", F.lit(1)).join(F.broadcast(single.withColumn("__one", F.lit(1))), "__one").drop("__one")
-
-
 def standardize_features(features: DataFrame) -> DataFrame:
     rows = training_rows(features)
     stats = scaling_statistics(rows, BASE_FEATURES)

@@ -163,11 +163,10 @@ def feed_hot_titles(mt_ratings: DataFrame, ml_ratings: DataFrame, top: int = 10)
     out = None
     for name, rows in feeds.items():
         counts = rows.groupBy("feed_id").agg(F.count(F.lit(1)).alias("n_rows"))
-        total = rows.agg(F.count(F.lit(1)).alias("__total"))
+        total = rows.count()
         top_rows = counts.orderBy(F.col("n_rows").desc(), F.col("feed_id")).limit(top)
-        ranked = top_rows.withColumn("__one", F.lit(1)).join(F.broadcast(total.withColumn("__one", F.lit(1))), "__one")
-        ranked = ranked.select(
-            F.lit(name).alias("feed"), "feed_id", "n_rows", (F.col("n_rows") / F.col("__total")).alias("share")
+        ranked = top_rows.select(
+            F.lit(name).alias("feed"), "feed_id", "n_rows", (F.col("n_rows") / F.lit(float(total))).alias("share")
         )
         out = ranked if out is None else out.unionByName(ranked)
     return out
