@@ -16,10 +16,14 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "marquee") -> SparkSession:
-    """A session tuned for the feature jobs: AQE with skew-join splitting, UTC, no UI."""
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "marquee") -> SparkSession:
+    """A session tuned for the feature jobs: AQE with skew-join splitting, UTC, no UI.
+
+    With ``master=None`` the master comes from ``spark-submit``.
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     spark = (
-        SparkSession.builder.master(master)
+        builder
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
