@@ -10,6 +10,7 @@ from marquee.operators.columns import map_column, map_column_python, project_fea
 from marquee.plans.features import scaling_statistics, standardized
 from marquee.sources.landed import read_credit_records, read_headed_csv
 
+# Rows below are made up for the test.
 ROWS = [("train", "tt1", "a b"), ("test", "tt2", "c d"), ("validation", "tt3", None)]
 
 

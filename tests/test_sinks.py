@@ -16,6 +16,7 @@ from marquee.sources.sinks import (
 )
 
 NAN = float("nan")
+# Title rows below are made up for the test, with deliberately odd values.
 ROWS = [
     ("tt1", "", None, "2000", "\\N", " 88", NAN, True, "train", "train-001.csv", 1),
     ("tt2", "Ωμέγα  x ", "NA", None, "1990", "95.0", None, None, "test", "test_hidden-001.csv", 1),

@@ -17,6 +17,7 @@ from marquee.streaming.feeds import (
 from marquee.streaming.upsert import read_upserted
 
 DAY = 86400
+# Feed rows below are made up for the test.
 # Rows 0-3 arrive first; the second landing repeats a row and brings one 40 days late.
 TWEETS_1 = [(1, 137429, 8.0, 100 * DAY), (2, 137429, None, 100 * DAY + 5), (3, 12345678, 6.0, 101 * DAY), (3, 5, 4.0, 101 * DAY)]
 TWEETS_2 = [(1, 137429, 8.0, 100 * DAY), (4, 137429, 10.0, 61 * DAY), (5, 99, 7.0, 102 * DAY)]
