@@ -456,3 +456,10 @@ def quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
 def feed_hot_title_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed, the ten most-rated ids and their share of the feed's rows."""
     return R.feed_hot_titles(read_table(spark, folder, "mt_ratings"), read_table(spark, folder, "ml_ratings"))
+
+
+def route_score_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scored split and route: rows, mean and quantiles of the predicted probability."""
+    from marquee.models.fallback import route_score_distribution as distribution
+
+    return distribution(score_titles_routed(spark, folder))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marquee.models.fallback import (
     class_counts,
+    route_score_distribution,
     load_pair,
     probability_of_true,
     save_pair,
@@ -64,3 +65,11 @@ def test_empty_route_scores_nothing(spark, features, pair):
     scored = score_routed(no_ratings, pair["base"][0], pair["rated"][0])
     assert scored.where(F.col("route") == "rated").count() == 0
     assert scored.count() == no_ratings.where(F.col("split").isin("test", "validation")).count()
+
+
+def test_route_score_distribution_is_ordered(spark, features, pair):
+    scored = score_routed(features, pair["base"][0], pair["rated"][0])
+    rows = route_score_distribution(scored).collect()
+    assert sum(r.n for r in rows) == scored.count()
+    for r in rows:
+        assert 0.0 <= r.p10 <= r.p25 <= r.p50 <= r.p75 <= r.p90 <= 1.0
