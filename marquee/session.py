@@ -75,9 +75,17 @@ def materialize(df, name: str):
 
     Used where several branches of one plan read the same derived table: the
     table is computed once, lineage is cut (a lost executor re-reads files
-    instead of recomputing), and readers keep column pruning and pushdown.
+    instead of recomputing), and readers keep column pruning and pushdown.  The
+    folder is removed when the application ends.
     """
     spark = df.sparkSession
-    path = f"{run_dir(spark, name)}/data"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    delete_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system remove ``path``, a folder made by this run, when the application ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
