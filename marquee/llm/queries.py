@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.line_dedup import drop_shared_lines
+from marquee.llm.near_dedup import near_duplicate_groups
 from marquee.sources.tables import read_table
 
 
@@ -15,3 +16,8 @@ def shared_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
     return drop_shared_lines(docs, counts=("n_lines", "n_dropped")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the group of near copies it belongs to and whether it is the one to keep."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), percent=85)
