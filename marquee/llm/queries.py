@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.line_dedup import drop_shared_lines
 from marquee.llm.near_dedup import near_duplicate_groups
+from marquee.llm.repeated_passages import drop_repeated_passages
 from marquee.sources.tables import read_table
 
 
@@ -21,3 +22,11 @@ def shared_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the group of near copies it belongs to and whether it is the one to keep."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), percent=85)
+
+
+def repeated_passages_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many words lie in 20-word passages found earlier, and a digest of the words left."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return drop_repeated_passages(docs, counts=("n_words", "n_removed")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )

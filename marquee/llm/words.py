@@ -122,11 +122,6 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Tex
         first = last
 
 
-def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Hash of two neighbouring windows as one."""
-    return mixed(left * np.uint64(_BASE) + right)
-
-
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """A hash for each run of ``length`` words, whatever texts they belong to."""
     count = max(0, len(words) - length + 1)
@@ -141,3 +136,11 @@ def windows_within(word_offsets: np.ndarray, length: int) -> np.ndarray:
     counts = np.maximum(np.diff(word_offsets) - length + 1, 0)
     ends = np.cumsum(counts)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(word_offsets[:-1] - (ends - counts), counts)
+
+
+def sequence_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash per run of words; runs may have any lengths and overlap."""
+    up, down = _power_tables(len(words) + 1)
+    sums = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * up[: len(words)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
