@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.line_dedup import drop_shared_lines
+from marquee.llm.mixing import mix_sources, tempered_weights
 from marquee.llm.near_dedup import near_duplicate_groups
+from marquee.llm.packing import pack_sequences
 from marquee.llm.repeated_passages import drop_repeated_passages
 from marquee.sources.tables import read_table
 
@@ -30,3 +34,15 @@ def repeated_passages_dropped(spark: SparkSession, folder: str) -> DataFrame:
     return drop_repeated_passages(docs, counts=("n_words", "n_removed")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def sources_mixed_to_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus with its sources at tempered weights: each document as often as drawn for it, in random order."""
+    docs = read_table(spark, folder, "documents")
+    return mix_sources(docs, tempered_weights(docs), copy_col="copy")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in sequences of 2048 tokens, similar documents side by side."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_sequences(read_table(spark, folder, "documents"), tokenizer)
