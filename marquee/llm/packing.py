@@ -9,8 +9,11 @@ the curve; every full length of tokens is a sequence.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ from marquee.session import materialize, shuffle_partitions
 
 DIMENSIONS = 3
 BITS = 16
+KNOWN_WORDS = 2_000_000
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -54,23 +58,59 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     return key
 
 
-def encode_texts(texts: pa.Array, tokenizer) -> Iterator[np.ndarray]:
-    """Token ids of each text.  The tokenizer drops white space, so each distinct word of a block is encoded once."""
-    for block in text_blocks(texts):
-        hashes = block.word_hashes()
-        _, first, word = np.unique(hashes, return_index=True, return_inverse=True)
-        raw = block.data.tobytes()
-        distinct = [raw[a:b].decode() for a, b in zip(block.starts[first].tolist(), block.ends[first].tolist(), strict=True)]
-        encoded = [e.ids for e in tokenizer.encode_batch_fast(distinct, add_special_tokens=False)]
+class WordTokens:
+    """A tokenizer that drops white space, with the ids of the words it has met.
+
+    Such a tokenizer treats each word alone, so a word is encoded once per Python
+    worker.  The store starts afresh at ``KNOWN_WORDS`` words.
+    """
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        encode = self.tokenizer.encode
+        self.fold_case = all(encode(c).ids == encode(c.lower()).ids for c in string.ascii_uppercase)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes = np.zeros(0, dtype=np.uint64)
+        self.begin = self.size = np.zeros(0, dtype=np.int64)
+        self.flat = np.zeros(0, dtype=np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         size = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), dtype=np.uint32, count=int(size.sum()))
-        begin = np.cumsum(size) - size
-        count = size[word]
-        ends = np.concatenate([[0], np.cumsum(count)])
-        ids = flat[np.repeat(begin[word] - ends[:-1], count) + np.arange(ends[-1])]
-        bounds = ends[block.word_offsets]
-        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-            yield ids[a:b]
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.begin = np.insert(self.begin, at, len(self.flat) + np.cumsum(size) - size)
+        self.size = np.insert(self.size, at, size)
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(encoded), np.uint32, int(size.sum()))])
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Token ids of each text, without special tokens."""
+        for block in text_blocks(texts):
+            hashes, first, word = np.unique(block.word_hashes(self.fold_case), return_index=True, return_inverse=True)
+            if len(self.hashes) > KNOWN_WORDS:
+                self._forget()
+            new = ~np.isin(hashes, self.hashes, assume_unique=True)
+            raw, at = block.data.tobytes(), first[new]
+            spans = zip(block.starts[at].tolist(), block.ends[at].tolist(), strict=True)
+            self._learn(hashes[new], [raw[a:b].decode() for a, b in spans])
+            known = np.searchsorted(self.hashes, hashes)
+            begin, count = self.begin[known][word], self.size[known][word]
+            ends = np.concatenate([[0], np.cumsum(count)])
+            ids = self.flat[np.repeat(begin - ends[:-1], count) + np.arange(ends[-1])]
+            bounds = ends[block.word_offsets]
+            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                yield ids[a:b]
+
+
+@lru_cache(maxsize=2)
+def word_tokens(definition: str) -> WordTokens:
+    """The worker's own tokenizer, kept between tasks."""
+    return WordTokens(definition)
 
 
 def curve_points(documents: list[np.ndarray]) -> np.ndarray:
@@ -92,12 +132,9 @@ def _tokenised(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         definition = source.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition)
+        tokens = word_tokens(definition)
         for batch in batches:
-            documents = [np.append(ids, np.uint32(end_id)).astype(np.uint32) for ids in encode_texts(batch.column(1), tokenizer)]
+            documents = [np.append(ids, np.uint32(end_id)) for ids in tokens.encode(batch.column(1))]
             if documents:
                 keys = hilbert_keys(curve_points(documents))
                 # Two bytes a token where the vocabulary allows it.
