@@ -11,7 +11,10 @@ from marquee.llm.line_dedup import drop_shared_lines
 from marquee.llm.mixing import mix_sources, tempered_weights
 from marquee.llm.near_dedup import near_duplicate_groups
 from marquee.llm.packing import pack_sequences
+from marquee.llm.quality_model import fit_quality_model, with_quality
+from marquee.llm.quality_rules import fit_quality_rules, with_quality_verdict
 from marquee.llm.repeated_passages import drop_repeated_passages
+from marquee.llm.toxicity import fit_toxicity_model, with_toxicity
 from marquee.sources.tables import read_table
 
 
@@ -46,3 +49,32 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in sequences of 2048 tokens, similar documents side by side."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_sequences(read_table(spark, folder, "documents"), tokenizer)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's learned quality; a fifth of the labels is held out to measure it."""
+    docs, labels = read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_quality_model(docs, labels.where(~held_out))
+    return with_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's counts and whether fixed and learned quality rules keep it."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    rules = fit_quality_rules(docs, labels.where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0))
+    return with_quality_verdict(docs, rules).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity; a quarter of the labels is held out to measure it."""
+    docs, labels = read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_toxicity_model(docs, labels.where(~held_out))
+    return with_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
