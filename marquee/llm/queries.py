@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.html_text import with_main_text
 from marquee.llm.line_dedup import drop_shared_lines
 from marquee.llm.mixing import mix_sources, tempered_weights
 from marquee.llm.near_dedup import near_duplicate_groups
@@ -78,3 +79,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return with_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text, without menus, notices, adverts, comments and markup."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return with_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
