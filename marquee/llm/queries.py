@@ -15,6 +15,7 @@ from marquee.llm.packing import pack_sequences
 from marquee.llm.quality_model import fit_quality_model, with_quality
 from marquee.llm.quality_rules import fit_quality_rules, with_quality_verdict
 from marquee.llm.repeated_passages import drop_repeated_passages
+from marquee.llm.top_k_search import search_top_k
 from marquee.llm.toxicity import fit_toxicity_model, with_toxicity
 from marquee.sources.tables import read_table
 
@@ -85,3 +86,9 @@ def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's main text, without menus, notices, adverts, comments and markup."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     return with_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_like_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each fiftieth document, by BM25 over the whole corpus."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return search_top_k(docs, docs.where("doc_id % 50 = 0"))
