@@ -63,11 +63,13 @@ def drop_shared_lines(
     )
     # Two documents hold a line if its smallest and largest ids differ; more have to be counted.
     enough = F.min("id") < F.max("id") if min_docs == 2 else F.count_distinct("id") >= min_docs
-    shared = (
+    # Stored, so that the join below shuffles it anew and can split a line that most documents hold.
+    shared = materialize(
         lines.groupBy("h1", "h2")
         .agg(F.min("id").alias("keeper"), enough.alias("enough"))
         .where("enough")
-        .select("h1", "h2", "keeper")
+        .select("h1", "h2", "keeper"),
+        "shared-lines",
     )
     dropped = (
         lines.join(shared, ["h1", "h2"])
