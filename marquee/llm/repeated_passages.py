@@ -13,8 +13,8 @@ no candidate survives:
 3. where one anchor stands in different runs, at the edges of a passage, its
    windows are compared one by one.
 
-Counts and first places are map-side combined, so a passage that a third of all
-documents share is no hot spot.
+Counts and first places are map-side combined and stored.  The joins that follow
+shuffle them anew, so Spark can split a passage that a third of all documents share.
 """
 
 from __future__ import annotations
@@ -115,7 +115,8 @@ def _single_windows(texts: DataFrame, runs: DataFrame, words: int) -> DataFrame:
 def _later(places: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
     """Split places by hash into the first of each (with ``keys``), and all later ones."""
     first = places.groupBy(*keys).agg(F.min(F.struct("id", "at", "windows")).alias("first"), F.count("*").alias("held"))
-    repeated = first.where("held > 1")
+    first = materialize(first, "passage-firsts")
+    repeated = first.where("held > 1").drop("held")
     later = places.join(repeated, list(keys)).where("struct(id, at) != struct(first.id, first.at)")
     return first, later.select("id", "at", "windows")
 
@@ -137,9 +138,9 @@ def drop_repeated_passages(
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).where("id IS NOT NULL")
     runs = _anchored_runs(texts, words)
     repeated = runs.groupBy("anchor").agg(F.count("*").alias("held")).where("held > 1").select("anchor")
+    repeated = materialize(repeated, "passage-anchors")
     runs = materialize(runs.join(repeated, "anchor"), "passage-runs")
     first, later = _later(runs, "anchor", "run")
-    first = materialize(first, "passage-firsts")
     edges = first.groupBy("anchor").agg(F.count("*").alias("runs")).where("runs > 1").select("anchor")
     edges = first.join(edges, "anchor").select("first.*")
     single = materialize(_single_windows(texts, edges, words), "passage-windows")
