@@ -15,8 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Latin blocks searched for decomposable letters: Latin-1 Supplement,
-# Latin Extended-A and -B, and Latin Extended Additional.
-LATIN_BLOCKS = ((0x00C0, 0x024F), (0x1E00, 0x1EFF))
+# Latin Extended-A and -B, Latin Extended Additional, and the angstrom sign.
+LATIN_BLOCKS = ((0x00C0, 0x024F), (0x1E00, 0x1EFF), (0x212B, 0x212B))
 
 # Letters folded by name to one letter: ø Ø ł Ł đ Đ.
 NAMED_SINGLE_FOLDS = {"ø": "o", "Ø": "O", "ł": "l", "Ł": "L", "đ": "d", "Đ": "D"}

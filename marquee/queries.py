@@ -321,12 +321,20 @@ def train_boosted_trees_fallback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_titles_routed(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and save both models, reload them and score test and validation titles by route."""
-    from marquee.models.fallback import load_pair, save_pair, score_routed, train_fallback_pair
+    """Train and save both models, reload them and score test and validation titles by route.
+
+    The predicted lines and the class counts per split are stored beside the models.
+    """
+    from marquee.models.fallback import class_counts, load_pair, save_pair, score_routed, train_fallback_pair
+    from marquee.sources.sinks import write_prediction_lines
 
     features = _stored_features(spark, folder)
     models = load_pair(save_pair(train_fallback_pair(features), f"{run_dir(spark, 'models')}/mlp"))
-    return score_routed(features, models["base"], models["rated"])
+    scored = materialize(score_routed(features, models["base"], models["rated"]), "scored-titles")
+    out = run_dir(spark, "predictions")
+    write_prediction_lines(scored, f"{out}/lines")
+    class_counts(scored).write.parquet(f"{out}/class-counts")
+    return scored
 
 
 def prediction_class_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -369,9 +377,9 @@ def model_reload_scores(spark: SparkSession, folder: str) -> DataFrame:
 # ---- streams over the stored feeds -------------------------------------
 
 def _feed_stream(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    from marquee.streaming.feeds import read_stream
+    from marquee.streaming.feeds import read_stored_feed
 
-    return read_stream(spark, folder, schema, glob=f"{name}.parquet")
+    return read_stored_feed(spark, folder, name, schema)
 
 
 def stream_tweet_rating_means(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,18 +40,14 @@ def prediction_text(flag) -> F.Column:
     return F.when(flag, F.lit("True")).otherwise(F.lit("False"))
 
 
-def write_prediction_lines(df: DataFrame, path: str, flag: str = "prediction", single_file: bool = False) -> None:
+def write_prediction_lines(df: DataFrame, path: str, flag: str = "prediction") -> None:
     """One 'True'/'False' line per row, per split, in ``ord`` order; no header, no key.
 
     The global sort range-partitions rows, so part files of a split hold
     consecutive runs of ``ord`` and their names sort in the same order.
-    ``single_file`` writes one file per split (all of a split in one task).
     """
     lines = df.select("split", "ord", prediction_text(F.col(flag)).alias("value"))
-    ordered = lines.orderBy("split", "ord")
-    if single_file:
-        ordered = ordered.coalesce(1)
-    ordered.select("split", "value").write.mode("overwrite").partitionBy("split").text(path)
+    lines.orderBy("split", "ord").select("split", "value").write.mode("overwrite").partitionBy("split").text(path)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,12 +1,10 @@
-"""Keyed upsert of streaming results into a parquet table.
+"""Keyed upsert of streaming results as an append-only table.
 
-The table is partitioned into hash buckets of the key.  Each micro-batch
-carries the current values of the keys it touched (streaming aggregation in
-update mode); the batch reads the old rows of just those buckets, replaces the
-touched keys, writes the merged rows to a staging folder of its own and then
-overwrites only those buckets from it (dynamic partition overwrite), deleting
-the staging folder afterwards.  A replayed batch produces the same buckets, so
-a restart from the streaming checkpoint neither loses nor doubles a key.
+Each micro-batch carries the current values of the keys it touched (streaming
+aggregation in update mode) and is written once, to a folder of its own.  A
+reader takes each key's row from the latest batch that has it.  Nothing written
+before is ever changed, so a stop at any moment loses no key, and a replayed
+batch replaces only its own folder.  Each batch writes as much as it changes.
 """
 
 from __future__ import annotations
@@ -14,44 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 16
 
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return fs.exists(p)
-
-
-def bucket_of(keys: list[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def upsert_batch(batch: DataFrame, table: str, keys: list[str], batch_id: int,
-                 buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace the rows of ``batch``'s keys in ``table`` (insert new keys), bucket by bucket."""
-    spark = batch.sparkSession
-    rows = batch.withColumn(BUCKET, bucket_of(keys, buckets))
-    merged = rows
-    if _exists(spark, table):
-        touched = rows.select(BUCKET).distinct()
-        old = spark.read.parquet(table).join(F.broadcast(touched), BUCKET, "left_semi")
-        kept = old.join(rows.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(rows.select(*old.columns))
-    staging = f"{table.rstrip('/')}_staging/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        BUCKET
-    ).parquet(table)
-    fs, p = _fs_path(spark, staging)
-    fs.delete(p, True)
+def upsert_batch(batch: DataFrame, table: str, keys: list[str], batch_id: int) -> None:
+    """Store the current rows of ``batch``'s keys."""
+    rows = batch.select(F.struct(*keys).alias("key"), F.struct(*batch.columns).alias("row"))
+    rows.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={batch_id}")
 
 
 def read_upserted(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop(BUCKET)
+    """The latest row of every key."""
+    return spark.read.parquet(table).groupBy("key").agg(F.max_by("row", "batch").alias("row")).select("row.*")

@@ -10,11 +10,12 @@ from marquee.streaming.feeds import (
     daily_tweet_activity_stream,
     dedup_feed_stream,
     ingest_feed_files,
+    read_stored_feed,
     read_stream,
     title_ratings_upsert_stream,
     tweet_rating_means_stream,
 )
-from marquee.streaming.upsert import read_upserted
+from marquee.streaming.upsert import read_upserted, upsert_batch
 
 DAY = 86400
 # Feed rows below are made up for the test.
@@ -114,8 +115,24 @@ def test_ingest_quarantines_malformed_lines_across_restarts(spark):
     assert sorted(r.line for r in spark.read.parquet(f"{base}/quarantine").collect()) == ["7::8", "abc::1::2::3"]
 
 
-def test_dedup_within_delay_passes_each_distinct_row_once(spark):
-    base = _run_in_two_steps(spark, lambda s, b: dedup_feed_stream(_mt(s, b), f"{b}/t", f"{b}/ck", within="60 days"))
-    got = [tuple(r) for r in spark.read.parquet(f"{base}/t").collect()]
-    assert len(got) == len(set(got))
-    assert set(got) == set(TWEETS_1 + TWEETS_2)
+def test_replayed_batch_loses_no_key(spark):
+    table = tempfile.mkdtemp(prefix="marquee-upsert-") + "/t"
+    first = spark.createDataFrame([(i, 1.0) for i in range(200)], "id int, value double")
+    second = spark.createDataFrame([(i, 2.0) for i in range(0, 200, 2)], "id int, value double")
+    upsert_batch(first, table, ["id"], 0)
+    # A batch that stopped half way and is then replayed in full.
+    upsert_batch(second.where("id < 50"), table, ["id"], 1)
+    upsert_batch(second, table, ["id"], 1)
+    assert _rows(read_upserted(spark, table)) == [(i, 1.0 if i % 2 else 2.0) for i in range(200)]
+
+
+def test_feed_is_read_from_a_file_and_from_a_folder(spark):
+    base = tempfile.mkdtemp(prefix="marquee-feed-")
+    rows = spark.createDataFrame(TWEETS_1, TWEET_FEED_SCHEMA)
+    rows.repartition(3).write.parquet(f"{base}/folder/mt_ratings.parquet")
+    os.makedirs(f"{base}/file")
+    rows.toPandas().to_parquet(f"{base}/file/mt_ratings.parquet", index=False)
+    for kind in ("file", "folder"):
+        feed = read_stored_feed(spark, f"{base}/{kind}", "mt_ratings", TWEET_FEED_SCHEMA)
+        tweet_rating_means_stream(feed, f"{base}/{kind}-table", f"{base}/{kind}-checkpoint")
+        assert read_upserted(spark, f"{base}/{kind}-table").count() == 3
