@@ -1,8 +1,9 @@
-"""Command line: ``python -m marquee {ingest,features,predict} ...`` (or through spark-submit).
+"""Command line: ``python -m marquee {ingest,features,predict,score} ...`` (or through spark-submit).
 
 ingest   --landed DIR --out DIR   land-folder files to the six raw parquet tables
 features --tables DIR --out DIR   quarantine and feature table (optionally --fit-split train)
 predict  --tables DIR --out DIR   features, both models, one prediction file per scored split
+score    --tables DIR --models DIR --out DIR   the same files from the models of an earlier predict run
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ def main(argv: list[str] | None = None) -> None:
     predict = sub.add_parser("predict")
     predict.add_argument("--tables", required=True)
     predict.add_argument("--out", required=True)
+    score = sub.add_parser("score")
+    score.add_argument("--tables", required=True)
+    score.add_argument("--models", required=True)
+    score.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
     spark = build_session(args.master, args.shuffle_partitions)
@@ -40,6 +45,11 @@ def main(argv: list[str] | None = None) -> None:
 
         features_path, quarantine_path = write_feature_job(load_movie_tables(spark, args.tables), args.out, args.fit_split)
         print(f"features: {features_path}\nquarantine: {quarantine_path}")
+    elif args.command == "score":
+        from marquee.plans.predict import score_with_saved_models
+        from marquee.sources.tables import load_movie_tables
+
+        print(f"predictions: {score_with_saved_models(spark, load_movie_tables(spark, args.tables), args.models, args.out)}")
     else:
         from marquee.plans.predict import run_predictions
         from marquee.sources.tables import load_movie_tables

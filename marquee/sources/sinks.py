@@ -14,6 +14,7 @@ from marquee.operators.ordinal import number_scanned_rows, number_within_groups
 from marquee.sources.schemas import TITLES_COLUMNS
 
 NA = "NA"
+LINES_PER_BLOCK = 1 << 16
 
 
 def write_split_table(df: DataFrame, path: str) -> None:
@@ -41,13 +42,18 @@ def prediction_text(flag) -> F.Column:
 
 
 def write_prediction_lines(df: DataFrame, path: str, flag: str = "prediction") -> None:
-    """One 'True'/'False' line per row, per split, in ``ord`` order; no header, no key.
+    """One file per split with a 'True'/'False' line per row in ``ord`` order; no header, no key.
 
-    The global sort range-partitions rows, so part files of a split hold
-    consecutive runs of ``ord`` and their names sort in the same order.
+    Runs of ``LINES_PER_BLOCK`` positions are sorted and joined into one text
+    each, in parallel.  The task that writes a split's file only puts these
+    few texts in order.
     """
-    lines = df.select("split", "ord", prediction_text(F.col(flag)).alias("value"))
-    lines.orderBy("split", "ord").select("split", "value").write.mode("overwrite").partitionBy("split").text(path)
+    line = F.struct("ord", prediction_text(F.col(flag)).alias("value"))
+    block = F.floor(F.col("ord") / F.lit(LINES_PER_BLOCK)).alias("block")
+    blocks = df.groupBy("split", block).agg(F.array_sort(F.collect_list(line)).alias("lines"))
+    texts = blocks.select("split", "block", F.array_join("lines.value", "\n").alias("value"))
+    in_order = texts.repartition("split").sortWithinPartitions("split", "block")
+    in_order.select("split", "value").write.mode("overwrite").partitionBy("split").text(path)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

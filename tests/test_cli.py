@@ -1,9 +1,11 @@
-"""The command line builds the stored feature table."""
+"""The command line builds the stored feature table, predicts, and scores with saved models."""
 
 import os
 import tempfile
 
 from marquee.__main__ import main
+from marquee.plans import predict
+from marquee.sources.sinks import read_numbered_lines
 
 
 def test_features_command_writes_tables(spark, capsys):
@@ -14,3 +16,22 @@ def test_features_command_writes_tables(spark, capsys):
     features = spark.read.parquet(f"{out}/features")
     assert features.count() > 0
     assert sorted(r.split for r in features.select("split").distinct().collect()) == ["test", "train", "validation"]
+
+
+def test_score_command_repeats_predictions_without_training(spark, monkeypatch):
+    out = tempfile.mkdtemp(prefix="marquee-cli-")
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    main(["--shuffle-partitions", "8", "predict", "--tables", tables, "--out", f"{out}/first"])
+
+    def no_training(*args, **kwargs):
+        raise AssertionError("scoring must not train")
+
+    monkeypatch.setattr(predict, "train_fallback_pair", no_training)
+    main(["--shuffle-partitions", "8", "score", "--tables", tables, "--models", f"{out}/first/models", "--out", f"{out}/second"])
+
+    def lines(run):
+        return sorted(tuple(r) for r in read_numbered_lines(spark, f"{out}/{run}/predictions").collect())
+
+    scored = spark.read.parquet(f"{out}/first/tables/features").where("split != 'train'").count()
+    assert len(lines("first")) == scored
+    assert lines("first") == lines("second")

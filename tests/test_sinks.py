@@ -1,10 +1,11 @@
 """Writers: round trips keep values and order, and reruns replace content."""
 
+import glob
 import math
 import tempfile
 
-
 from marquee.plans.append import merge_new_keys, read_store
+from marquee.sources import sinks
 from marquee.sources.schemas import TITLES_SCHEMA
 from marquee.sources.sinks import (
     read_feature_csv,
@@ -44,12 +45,16 @@ def test_feature_csv_keeps_full_precision(spark):
     assert back == sorted(values, key=lambda r: (r[0], r[1]))
 
 
-def test_prediction_lines_in_order(spark):
+def test_prediction_lines_in_order_in_one_file_per_split(spark, monkeypatch):
     path = tempfile.mkdtemp(prefix="marquee-sink-") + "/p"
     n = 3000
     rows = [("test" if i % 3 else "validation", i, i % 7 == 0) for i in range(n)]
     df = spark.createDataFrame(rows, "split string, ord bigint, prediction boolean").repartition(7)
+    monkeypatch.setattr(sinks, "LINES_PER_BLOCK", 256)
+    write_prediction_lines(df, path)
     write_prediction_lines(df, path)
+    for split in ("test", "validation"):
+        assert len(glob.glob(f"{path}/split={split}/*.txt")) == 1
     back = read_numbered_lines(spark, path).collect()
     want = {}
     for split in ("test", "validation"):
