@@ -3,8 +3,9 @@
 Every batch of documents that a task reads is a shard.  Its index keeps, for each term
 and each block of neighbouring documents, the highest score the term reaches there.
 The sum of these maxima bounds every document of a block, so blocks that can't enter
-a query's best k are never scored.  The best scores found so far carry over to a
-task's next shard.  Document counts and lengths are global, so shard results merge exactly.
+a query's best k are never scored.  The best documents found so far carry over to a
+task's next shard, and a task returns k documents a query at most, however many tie.
+Document counts and lengths are global, so the results of tasks merge exactly.
 """
 
 from __future__ import annotations
@@ -97,38 +98,45 @@ class _Shard:
         return docs, np.bincount(place, self.scores[at], len(docs))
 
 
-def _shard_results(texts: DataFrame, wanted: list[tuple[np.ndarray, np.ndarray]], mean_length: float, k: int) -> DataFrame:
-    """The best k of each shard for each query, as (query number, id, score)."""
+def _first_places(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the k highest scores, best first; ties go to the smaller id."""
+    return np.lexsort((np.unique(ids, return_inverse=True)[1], -scores))[:k]
+
+
+def _task_results(texts: DataFrame, wanted: list[tuple[np.ndarray, np.ndarray]], mean_length: float, k: int) -> DataFrame:
+    """The best k documents of each task for each query, as (query number, id, score)."""
     terms = np.unique(np.concatenate([t for t, _ in wanted]))
     rarity = np.zeros(len(terms))
     for own, value in wanted:
         rarity[np.searchsorted(terms, own)] = value
     asked = [np.searchsorted(terms, own) for own, _ in wanted]
+    id_field = texts.schema["id"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        top = [np.zeros(0)] * len(asked)
+        top, id_type = {}, None
         for batch in batches:
+            ids, id_type = batch.column(0).to_numpy(zero_copy_only=False), batch.column(0).type
             for first_row, lengths, rows, found, frequency in _term_rows(batch.column(1)):
                 at = np.minimum(np.searchsorted(terms, found), len(terms) - 1)
                 known = terms[at] == found
                 rows, at, frequency = rows[known], at[known], frequency[known]
                 weight = frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * lengths[rows] / mean_length))
                 shard = _Shard(rows, at, rarity[at] * weight, len(lengths))
-                numbers, docs, scores = [], [], []
                 for number, own in enumerate(asked):
-                    found_docs, found_scores = shard.best(own, top[number][0] if len(top[number]) == k else 0.0, k)
-                    if len(found_docs):
-                        top[number] = np.sort(np.concatenate([top[number], found_scores]))[-k:]
-                        numbers.append(np.full(len(found_docs), number))
-                        docs.append(found_docs)
-                        scores.append(found_scores)
-                if docs:
-                    ids = batch.column(0).take(pa.array(np.concatenate(docs) + first_row))
-                    columns = [pa.array(np.concatenate(numbers).astype(np.int32)), ids, pa.array(np.concatenate(scores))]
-                    yield pa.RecordBatch.from_arrays(columns, ["number", "id", "score"])
-
-    schema = StructType([StructField("number", IntegerType()), texts.schema["id"], StructField("score", DoubleType())])
-    return texts.mapInArrow(search, schema)
+                    best_scores, best_ids = top.get(number, (np.zeros(0), ids[:0]))
+                    docs, scores = shard.best(own, best_scores[-1] if len(best_scores) == k else 0.0, k)
+                    if len(docs):
+                        # Rounded, so that the order of additions doesn't decide between equal documents.
+                        scores = np.concatenate([best_scores, np.round(scores, 9)])
+                        names = np.concatenate([best_ids, ids[docs + first_row]])
+                        first = _first_places(scores, names, k)
+                        top[number] = scores[first], names[first]
+        if top:
+            numbers = np.repeat(np.array(list(top), dtype=np.int32), [len(scores) for scores, _ in top.values()])
+            scores, names = (np.concatenate(column) for column in zip(*top.values(), strict=True))
+            yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(names, id_type), pa.array(scores)], ["number", "id", "score"])
+
+    return texts.mapInArrow(search, StructType([StructField("number", IntegerType()), id_field, StructField("score", DoubleType())]))
 
 
 def search_top_k(
@@ -151,6 +159,7 @@ def search_top_k(
     found = _query_terms(asked, _document_counts(texts), total, terms)
     found = materialize(found.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("term", "rarity"))).alias("terms")), "search-queries")
     results, last = None, None
+    place = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("score"), "id"))
     while True:
         block = (found if last is None else found.where(F.col("id") > F.lit(last))).orderBy("id").limit(QUERY_BLOCK).collect()
         if not block:
@@ -162,10 +171,10 @@ def search_top_k(
             order = np.argsort(own)
             wanted.append((own[order], np.array([t["rarity"] for t in row["terms"]])[order]))
         names = docs.sparkSession.createDataFrame([(i, r["id"]) for i, r in enumerate(block)], StructType([StructField("number", IntegerType()), StructField("query_id", texts.schema["id"].dataType)]))
-        part = _shard_results(texts, wanted, mean_length or 1.0, k).join(F.broadcast(names), "number")
+        best = _task_results(texts, wanted, mean_length or 1.0, k).withColumn("rank", place).where(F.col("rank") <= k)
+        part = best.join(F.broadcast(names), "number").select("query_id", "rank", F.col("id").alias(id_col), "score")
         results = part if results is None else results.unionByName(part)
     if results is None:
-        results = texts.select(F.lit(0).alias("number"), "id", F.lit(0.0).alias("score"), F.col("id").alias("query_id")).where("false")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    ranked = results.withColumn("score", F.round("score", 9)).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")
+        nothing = texts.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), F.col("id").alias(id_col), F.lit(0.0).alias("score"))
+        results = nothing.where("false")
+    return results

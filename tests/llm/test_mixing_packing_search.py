@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marquee.llm.mixing import mix_sources, tempered_weights
@@ -80,3 +81,13 @@ def test_search_equals_scoring_every_document(docs):
         want = sorted(((round(s, 6), i) for i, s in score.items() if s), key=lambda x: (-x[0], x[1]))[:5]
         assert [s for _, s in got[query]] == pytest.approx([s for s, _ in want], abs=2e-6)
     assert search_top_k(docs, docs.where("false")).count() == search_top_k(docs.where("false"), docs.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_search_among_equal_documents_prefers_small_ids(spark, kind):
+    """Three hundred copies over many tasks: each task returns a few, and the smallest ids win."""
+    rows = [(i, "the same seven words in every copy" if i % 2 else f"another text {i}") for i in range(600)]
+    copies = spark.createDataFrame(rows, "doc_id long, text string").withColumn("doc_id", F.col("doc_id").cast(kind)).repartition(7)
+    found = search_top_k(copies, copies.where("doc_id IN (1, 599)"), k=4).orderBy("query_id", "rank").collect()
+    first = sorted([i for i, _ in rows if i % 2], key=int if kind == "long" else str)[:4]
+    assert [(int(r.query_id), r.rank, int(r.doc_id)) for r in found] == [(q, n + 1, i) for q in (1, 599) for n, i in enumerate(first)]
