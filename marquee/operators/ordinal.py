@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.keys import join_null_safe
+from marquee.session import materialize
 
 DEFAULT_BLOCK_ROWS = 1 << 16
 
@@ -55,15 +56,18 @@ def number_scanned_rows(df: DataFrame, name: str, start: int = 1, file_col: str
     split front to back, so the position of a row inside its split is its
     ``monotonically_increasing_id`` minus the smallest one of the split.  Split
     offsets come from per-split counts ordered by the split's start byte.
+    Spark cuts files by the cores it has when it plans a scan, so the tagged rows
+    are stored once and both branches read the same splits.
     Adds ``file_col`` (the file path) and ``name``.
     """
-    tagged = df.withColumns(
+    scanned = df.withColumns(
         {
             file_col: F.col("_metadata.file_path"),
             "__split_start": F.col("_metadata.file_block_start"),
             "__pos": F.monotonically_increasing_id(),
         }
     )
+    tagged = materialize(scanned, "scanned-rows")
     splits = tagged.groupBy(file_col, "__split_start").agg(
         F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__n")
     )
