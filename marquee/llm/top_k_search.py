@@ -1,16 +1,18 @@
-"""Exact BM25 search: an inverted index per shard with block-max pruning, merged over all shards.
-
-Every batch of documents that a task reads is a shard.  Its index keeps, for each term
-and each block of neighbouring documents, the highest score the term reaches there.
-The sum of these maxima bounds every document of a block, so blocks that can't enter
-a query's best k are never scored.  The best documents found so far carry over to a
-task's next shard, and a task returns k documents a query at most, however many tie.
-Document counts and lengths are global, so the results of tasks merge exactly.
+"""Exact BM25 search: whole texts as queries, scored against every document of a task, merged over all tasks.
+
+A whole text asks for hundreds of words, most documents hold some of them, and every
+one adds to the score, so each pair of query and document is scored.  The words that
+most queries ask for make up most of the work: they are one matrix product.  All other
+words go from a document straight to the queries that ask for them.  The best documents
+found so far carry over to a task's next documents, and a task returns k documents a
+query at most, however many tie.  Document counts and lengths are global, so the results
+of tasks merge exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,10 @@ from marquee.llm.words import text_blocks
 from marquee.session import materialize
 
 K1, B = 1.2, 0.75
-BLOCK_DOCS = 64
+COMMON_TERMS = 512
 QUERY_BLOCK = 20_000
+QUERY_BLOCK_TERMS = 4_000_000
+SCORED_AT_ONCE = 4_000_000
 
 
 def _term_rows(batch_column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -48,8 +52,8 @@ def _document_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
 
 
-def _query_terms(queries: DataFrame, counts: DataFrame, total: int, most: int) -> DataFrame:
-    """The ``most`` terms of each whole query text with the highest frequency times rarity."""
+def _query_terms(queries: DataFrame, counts: DataFrame, total: int, most: int | None) -> DataFrame:
+    """The distinct terms of each whole query text with their rarity; with ``most``, those of highest frequency times rarity."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,94 +63,138 @@ def _query_terms(queries: DataFrame, counts: DataFrame, total: int, most: int) -
 
     schema = StructType([queries.schema["id"], StructField("term", LongType()), StructField("frequency", LongType())])
     rarity = F.log(1 + (F.lit(total) - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
-    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc(F.log1p("frequency") * F.col("rarity")), "term"))
-    found = queries.mapInArrow(split, schema).distinct().join(counts, "term").withColumn("rarity", rarity)
-    return found.withColumn("place", place).where(F.col("place") <= most).select("id", "term", "rarity")
-
-
-class _Shard:
-    """Scores and block maxima of the searched terms in one run of documents."""
-
-    def __init__(self, rows: np.ndarray, terms: np.ndarray, scores: np.ndarray, size: int):
-        self.rows, self.terms, self.scores, self.blocks = rows, terms, scores, size // BLOCK_DOCS + 1
-        block = rows // BLOCK_DOCS
-        edge = np.concatenate([[True], (terms[1:] != terms[:-1]) | (block[1:] != block[:-1])])[: len(terms)]
-        self.first = np.flatnonzero(edge)
-        self.block = block[self.first]
-        self.highest = np.maximum.reduceat(scores, self.first) if len(self.first) else scores
-        self.starts = self.terms[self.first]
-
-    def best(self, terms: np.ndarray, least: float, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Documents that score at least ``least`` for the terms and may be among the best k, and their scores."""
-        low, high = np.searchsorted(self.starts, terms), np.searchsorted(self.starts, terms, side="right")
-        groups = np.concatenate([np.arange(a, b) for a, b in zip(low, high, strict=True)])
-        if not len(groups):
-            return groups, groups.astype(float)
-        bound = np.bincount(self.block[groups], self.highest[groups], self.blocks)
-        # The most promising block first: its scores raise the bar for all others.
-        docs, scores = self._scored(groups[self.block[groups] == bound.argmax()])
-        if len(scores) >= k:
-            least = max(least, np.partition(scores, -k)[-k])
-        docs, scores = self._scored(groups[bound[self.block[groups]] >= least - 1e-9])
-        keep = scores >= least - 1e-9
-        return docs[keep], scores[keep]
-
-    def _scored(self, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        ends = np.append(self.first[1:], len(self.rows))
-        at = np.concatenate([np.arange(self.first[g], ends[g]) for g in groups] or [groups])
-        docs, place = np.unique(self.rows[at], return_inverse=True)
-        return docs, np.bincount(place, self.scores[at], len(docs))
-
-
-def _first_places(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the k highest scores, best first; ties go to the smaller id."""
-    return np.lexsort((np.unique(ids, return_inverse=True)[1], -scores))[:k]
-
-
-def _task_results(texts: DataFrame, wanted: list[tuple[np.ndarray, np.ndarray]], mean_length: float, k: int) -> DataFrame:
+    found = queries.mapInArrow(split, schema).groupBy("id", "term").agg(F.max("frequency").alias("frequency"))
+    found = found.join(counts, "term").withColumn("rarity", rarity)
+    if most is not None:
+        place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc(F.log1p("frequency") * F.col("rarity")), "term"))
+        found = found.withColumn("place", place).where(F.col("place") <= most)
+    return found.select("id", "term", "rarity")
+
+
+@dataclass
+class _Asked:
+    """The distinct terms of ``size`` queries in order, their rarity, and the numbers of the queries that ask for each."""
+
+    size: int
+    terms: np.ndarray
+    rarity: np.ndarray
+    starts: np.ndarray
+    numbers: np.ndarray
+
+    @classmethod
+    def of(cls, lists: pa.ListArray) -> _Asked:
+        """From one list of (term, rarity) per query."""
+        flat = lists.flatten()
+        found = flat.field(0).to_numpy().view(np.uint64)
+        order = np.argsort(found, kind="stable")
+        terms, first = np.unique(found[order], return_index=True)
+        numbers = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
+        return cls(len(lists), terms, flat.field(1).to_numpy()[order][first], np.append(first, len(found)), numbers[order])
+
+    def prepare(self) -> None:
+        """Lay out the terms that most queries ask for as a matrix: 1 where a query (across) asks for the term (down)."""
+        asking = np.diff(self.starts)
+        most = np.argsort(-asking, kind="stable")[:COMMON_TERMS]
+        self.column = np.full(len(self.terms), -1)
+        self.column[most] = np.arange(len(most))
+        self.common = np.zeros((len(most), self.size))
+        for line, term in zip(self.common, most, strict=True):
+            line[self.numbers[self.starts[term] : self.starts[term + 1]]] = 1
+
+    def scores(self, count: int, rows: np.ndarray, at: np.ndarray, weight: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Scores of ``count`` documents (down) for all queries (across), some documents at a time, with the first one's row.
+
+        Document ``rows``, in order, hold the terms at places ``at`` with ``weight``.
+        """
+        asking = np.diff(self.starts)
+        spread = np.where(self.column[at] < 0, asking[at], 0)
+        ends = np.cumsum(np.bincount(rows, spread, count) + self.size + len(self.common))
+        first = 0
+        while first < count:
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + SCORED_AT_ONCE, side="right")))
+            own = slice(*np.searchsorted(rows, [first, last]))
+            row, term, value = rows[own] - first, at[own], weight[own]
+            column = self.column[term]
+            shared = column >= 0
+            held = np.zeros((last - first, len(self.common)))
+            held[row[shared], column[shared]] = value[shared]
+            row, term, value = row[~shared], term[~shared], value[~shared]
+            times = asking[term]
+            place = np.arange(times.sum()) + np.repeat(self.starts[term] - (np.cumsum(times) - times), times)
+            pair = np.repeat(row * self.size, times) + self.numbers[place]
+            scores = np.bincount(pair, np.repeat(value, times), (last - first) * self.size).reshape(-1, self.size)
+            yield first, scores + held @ self.common
+            first = last
+
+
+class _Best:
+    """The best k documents so far of each query; ties go to the smaller id."""
+
+    def __init__(self, size: int, k: int, ids: np.ndarray):
+        self.k, self.least = k, np.zeros(size)
+        self.numbers, self.scores, self.ids = np.zeros(0, dtype=np.int64), np.zeros(0), ids[:0]
+
+    def add(self, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Take in documents (down) by their scores for all queries (across); 0 is no match."""
+        k, bar = self.k, np.maximum(self.least - 1e-9, np.nextafter(0, 1))
+        found = scores >= bar
+        if len(ids) > k and np.count_nonzero(found) > 4 * k * len(bar):
+            found = scores >= np.maximum(bar, np.partition(scores, -k, axis=0)[-k] - 1e-9)
+        docs, numbers = np.nonzero(found)
+        if not len(docs):
+            return
+        changed = np.zeros(len(bar), dtype=bool)
+        changed[numbers] = True
+        old = changed[self.numbers]
+        # Rounded, so that the order of additions doesn't decide between equal documents.
+        values = np.concatenate([self.scores[old], np.round(scores[docs, numbers], 9)])
+        names, numbers = np.concatenate([self.ids[old], ids[docs]]), np.concatenate([self.numbers[old], numbers])
+        order = np.lexsort((np.unique(names, return_inverse=True)[1], -values, numbers))
+        numbers = numbers[order]
+        place = np.arange(len(numbers)) - np.searchsorted(numbers, numbers)
+        self.least[numbers[place == k - 1]] = values[order[place == k - 1]]
+        order, numbers = order[place < k], numbers[place < k]
+        self.numbers = np.concatenate([self.numbers[~old], numbers])
+        self.scores = np.concatenate([self.scores[~old], values[order]])
+        self.ids = np.concatenate([self.ids[~old], names[order]])
+
+
+def _task_results(texts: DataFrame, asked: _Asked, mean_length: float, k: int) -> DataFrame:
     """The best k documents of each task for each query, as (query number, id, score)."""
-    terms = np.unique(np.concatenate([t for t, _ in wanted]))
-    rarity = np.zeros(len(terms))
-    for own, value in wanted:
-        rarity[np.searchsorted(terms, own)] = value
-    asked = [np.searchsorted(terms, own) for own, _ in wanted]
     id_field = texts.schema["id"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        top, id_type = {}, None
+        best, id_type = None, None
         for batch in batches:
             ids, id_type = batch.column(0).to_numpy(zero_copy_only=False), batch.column(0).type
+            if best is None:
+                asked.prepare()
+                best = _Best(asked.size, k, ids)
             for first_row, lengths, rows, found, frequency in _term_rows(batch.column(1)):
-                at = np.minimum(np.searchsorted(terms, found), len(terms) - 1)
-                known = terms[at] == found
+                at = np.minimum(np.searchsorted(asked.terms, found), len(asked.terms) - 1)
+                known = np.flatnonzero(asked.terms[at] == found)
+                known = known[np.argsort(rows[known], kind="stable")]
                 rows, at, frequency = rows[known], at[known], frequency[known]
                 weight = frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * lengths[rows] / mean_length))
-                shard = _Shard(rows, at, rarity[at] * weight, len(lengths))
-                for number, own in enumerate(asked):
-                    best_scores, best_ids = top.get(number, (np.zeros(0), ids[:0]))
-                    docs, scores = shard.best(own, best_scores[-1] if len(best_scores) == k else 0.0, k)
-                    if len(docs):
-                        # Rounded, so that the order of additions doesn't decide between equal documents.
-                        scores = np.concatenate([best_scores, np.round(scores, 9)])
-                        names = np.concatenate([best_ids, ids[docs + first_row]])
-                        first = _first_places(scores, names, k)
-                        top[number] = scores[first], names[first]
-        if top:
-            numbers = np.repeat(np.array(list(top), dtype=np.int32), [len(scores) for scores, _ in top.values()])
-            scores, names = (np.concatenate(column) for column in zip(*top.values(), strict=True))
-            yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(names, id_type), pa.array(scores)], ["number", "id", "score"])
+                for first, scores in asked.scores(len(lengths), rows, at, asked.rarity[at] * weight):
+                    best.add(scores, ids[first_row + first :][: len(scores)])
+        if best is not None:
+            numbers = pa.array(best.numbers.astype(np.int32))
+            yield pa.RecordBatch.from_arrays([numbers, pa.array(best.ids, id_type), pa.array(best.scores)], ["number", "id", "score"])
 
     return texts.mapInArrow(search, StructType([StructField("number", IntegerType()), id_field, StructField("score", DoubleType())]))
 
 
 def search_top_k(
-    docs: DataFrame, queries: DataFrame, k: int = 10, terms: int = 12, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, queries: DataFrame, k: int = 10, terms: int | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``(query_id, rank, id, score)``: the k documents with the highest BM25 score for each query text.
 
-    A query asks for its ``terms`` most telling words, chosen over its whole text.
-    Ties go to the smaller id.  Queries are taken in blocks of 20,000, each one
-    pass over the documents; only a block's terms visit the driver.
+    A query asks for every distinct word of its text; ``terms`` limits it to that many
+    of its most telling words.  Ties go to the smaller id.  Queries are taken in blocks
+    of about 20,000, or of 4 million words if they are long, each one pass over the
+    documents; only a block's terms visit the driver.
 
     * Null, empty and blank texts match nothing; a query without a match has no rows.
     * Repeated document rows are ranked once each; repeated query ids are one query; null ids are left out.
@@ -157,21 +205,19 @@ def search_top_k(
     words = F.size(F.split(F.trim(F.coalesce("text", F.lit(""))), r"[\x20\x09-\x0D]+"))
     total, mean_length = texts.agg(F.count("*"), F.avg(words)).first()
     found = _query_terms(asked, _document_counts(texts), total, terms)
-    found = materialize(found.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("term", "rarity"))).alias("terms")), "search-queries")
-    results, last = None, None
+    found = materialize(found.groupBy("id").agg(F.collect_list(F.struct("term", "rarity")).alias("terms")), "search-queries")
+    size, held = found.agg(F.count("*"), F.coalesce(F.sum(F.size("terms")), F.lit(0))).first()
+    blocks = max(-(-size // QUERY_BLOCK), -(-held // QUERY_BLOCK_TERMS))
+    results = None
     place = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("score"), "id"))
-    while True:
-        block = (found if last is None else found.where(F.col("id") > F.lit(last))).orderBy("id").limit(QUERY_BLOCK).collect()
-        if not block:
-            break
-        last = block[-1]["id"]
-        wanted = []
-        for row in block:
-            own = np.array([t["term"] for t in row["terms"]], dtype=np.int64).view(np.uint64)
-            order = np.argsort(own)
-            wanted.append((own[order], np.array([t["rarity"] for t in row["terms"]])[order]))
-        names = docs.sparkSession.createDataFrame([(i, r["id"]) for i, r in enumerate(block)], StructType([StructField("number", IntegerType()), StructField("query_id", texts.schema["id"].dataType)]))
-        best = _task_results(texts, wanted, mean_length or 1.0, k).withColumn("rank", place).where(F.col("rank") <= k)
+    for number in range(blocks):
+        block = found.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == number).toArrow()
+        if not block.num_rows:
+            continue
+        block = block.combine_chunks()
+        own = _Asked.of(block["terms"].chunk(0))
+        names = docs.sparkSession.createDataFrame(list(enumerate(block["id"].to_pylist())), StructType([StructField("number", IntegerType()), StructField("query_id", texts.schema["id"].dataType)]))
+        best = _task_results(texts, own, mean_length or 1.0, k).withColumn("rank", place).where(F.col("rank") <= k)
         part = best.join(F.broadcast(names), "number").select("query_id", "rank", F.col("id").alias(id_col), "score")
         results = part if results is None else results.unionByName(part)
     if results is None:

@@ -83,6 +83,29 @@ def test_search_equals_scoring_every_document(docs):
     assert search_top_k(docs, docs.where("false")).count() == search_top_k(docs.where("false"), docs.where("false")).count() == 0
 
 
+def test_every_word_of_a_long_query_counts(spark):
+    """Made-up texts of several hundred distinct words; the default setting against scoring every document."""
+    draw = np.random.default_rng(4)
+    texts = {i: Counter(f"w{n}" for n in draw.zipf(1.2, int(draw.integers(900, 2500))) % 5000) for i in range(150)}
+    docs = spark.createDataFrame([(i, " ".join(c.elements())) for i, c in texts.items()], "doc_id long, text string").repartition(3)
+    mean = sum(c.total() for c in texts.values()) / len(texts)
+    held = Counter(w for c in texts.values() for w in c)
+    rarity = {w: math.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for w, n in held.items()}
+    got = defaultdict(list)
+    for row in search_top_k(docs, docs.where("doc_id % 15 = 0")).orderBy("query_id", "rank").collect():
+        got[row.query_id].append((row.doc_id, row.score))
+    assert sorted(got) == list(range(0, 150, 15))
+    for query, found in got.items():
+        assert len(texts[query]) > 200
+        score = {
+            i: sum(rarity[w] * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * c.total() / mean)) for w in texts[query] if w in c)
+            for i, c in texts.items()
+        }
+        want = sorted(score.items(), key=lambda x: (-x[1], x[0]))[:10]
+        assert [i for i, _ in found] == [i for i, _ in want]
+        assert [s for _, s in found] == pytest.approx([s for _, s in want], abs=1e-6)
+
+
 @pytest.mark.parametrize("kind", ["long", "string"])
 def test_search_among_equal_documents_prefers_small_ids(spark, kind):
     """Three hundred copies over many tasks: each task returns a few, and the smallest ids win."""
