@@ -3,9 +3,8 @@
 A passage counts when a window of ``words`` words has the same word sequence as an
 earlier window.  Testing every window would shuffle the corpus several times over,
 so short windows go first: in each long window the short one with the smallest hash
-is its *anchor*.  Equal windows have equal anchors, so only anchors that repeat are
-extended to longer windows, and those again, until the full length is reached or
-no candidate survives:
+is its *anchor*.  Equal windows have equal anchors, so only
+windows whose anchor repeats are compared, at full length:
 
 1. anchors (a quarter of the length) that occur once are dropped;
 2. the neighbouring windows that share an anchor are compared as one run, which
