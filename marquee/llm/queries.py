@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.filter_audit import audit_filters
 from marquee.llm.html_text import with_main_text
+from marquee.llm.language_id import fit_language_model, with_language
 from marquee.llm.line_dedup import drop_shared_lines
 from marquee.llm.mixing import mix_sources, tempered_weights
 from marquee.llm.near_dedup import near_duplicate_groups
@@ -15,6 +17,7 @@ from marquee.llm.packing import pack_sequences
 from marquee.llm.quality_model import fit_quality_model, with_quality
 from marquee.llm.quality_rules import fit_quality_rules, with_quality_verdict
 from marquee.llm.repeated_passages import drop_repeated_passages
+from marquee.llm.token_alignment import align_tokenizers
 from marquee.llm.top_k_search import search_top_k
 from marquee.llm.toxicity import fit_toxicity_model, with_toxicity
 from marquee.sources.tables import read_table
@@ -92,3 +95,24 @@ def documents_like_queries(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that best match each fiftieth document, by BM25 over the whole corpus."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return search_top_k(docs, docs.where("doc_id % 50 = 0"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source and order of five text filters, what each step removes, good and toxic documents among it."""
+    labels = read_table(spark, folder, "labels")
+    marks = labels.select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return audit_filters(read_table(spark, folder, "documents"), marks=marks)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language as read from its text; a fifth of the labels is held out to measure it."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_language_model(docs.where(~held_out))
+    return with_language(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how the tokens of a byte-level and a piece tokenizer correspond."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return align_tokenizers(read_table(spark, folder, "documents"), *files)
