@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -98,20 +98,20 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count words and letter sequences in labelled texts.
 
-    At most ``rows_per_language`` documents of each language are read, chosen by a hash of
-    their id; of what they hold, the ``WORDS`` most frequent words and ``SEQUENCES`` most
-    frequent letter sequences of each length are kept.  Documents without a language or an
+    About ``rows_per_language`` documents of each language are read, or all if it has no
+    more, chosen by a hash of their id; of what they hold, the ``WORDS`` most frequent words
+    and ``SEQUENCES`` most frequent letter sequences of each length are kept.  Documents without a language or an
     id teach nothing.  Without any, the model knows no language.
     """
     known = docs.where(F.col(f"`{lang_col}`").isNotNull() & F.col(f"`{id_col}`").isNotNull())
     known = known.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{lang_col}`").alias("lang"), F.col(f"`{text_col}`").alias("text"))
-    chosen = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    ids = known.select("id", "lang").withColumn("place", F.row_number().over(chosen)).where(F.col("place") <= rows_per_language)
-    # Small by construction: rows_per_language for each language.
-    texts = known.join(F.broadcast(ids.select("id", "lang").distinct()), ["id", "lang"])
+    # One row per language.
+    shares = materialize(known.groupBy("lang").agg((F.lit(float(rows_per_language)) / F.count("*")).alias("share")), "language-shares")
+    chosen = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < F.col("share") * (1 << 20)
+    texts = known.join(F.broadcast(shares), "lang").where(chosen)
     words = texts.select("lang", F.explode(F.split(letters_only(F.col("text")), " ")).alias("word")).where("word != ''")
     words = materialize(words.groupBy("word", "lang").agg(F.count("*").alias("n")), "language-words")
-    languages = sorted(r.lang for r in known.select("lang").distinct().collect())
+    languages = sorted(r.lang for r in shares.collect())
 
     def most_frequent(rows: DataFrame, text: str, most: int, least: int) -> tuple[list[str], np.ndarray]:
         columns = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)]

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -29,8 +29,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from marquee.llm.words import hash_spans, text_blocks
 from marquee.session import materialize
 
-BLOCK_BYTES = 16 << 20
-KNOWN_STRETCHES = 1_000_000
+KNOWN_STRETCHES = 600_000
+LEARNED_AT_ONCE = 20_000
 PAIRS_AT_ONCE = 8_000_000
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 SUMS = ("n_best", "count_sum")
@@ -70,6 +70,11 @@ def stretch_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def joined(parts: pa.Array, offsets: np.ndarray, separator: str) -> pa.Array:
+    """The strings between neighbouring offsets as one string each."""
+    return pc.binary_join(pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), parts), pa.scalar(separator, pa.large_string()))
+
+
 class AlignedStretches:
     """Both tokenizers, and the aligned tokens of the stretches met so far.  The store starts afresh at ``KNOWN_STRETCHES``."""
 
@@ -100,24 +105,29 @@ class AlignedStretches:
 
     def _forget(self) -> None:
         self.hashes, self.place = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-        self.counts = np.zeros((0, len(COUNTS)), dtype=np.int64)
-        self.ends, self.links = np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        self.written: list[str] = []
+        self.counts, self.links = np.zeros((0, len(COUNTS)), dtype=np.int32), np.zeros(0, dtype=np.int64)
+        self.ends, self.written = np.zeros(0, dtype=np.int64), pa.array([], pa.large_string())
 
-    def find(self, hashes: np.ndarray, stretch) -> np.ndarray:
+    def find(self, hashes: np.ndarray, stretch: Callable[[np.ndarray], list[bytes]]) -> np.ndarray:
         """Places of distinct stretches in the store; new ones are learned from ``stretch(numbers)``, their bytes."""
         if len(self.hashes) > KNOWN_STRETCHES:
             self._forget()
         new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
         if len(new):
-            at, first = np.searchsorted(self.hashes, hashes[new]), len(self.written)
-            self._learn(stretch(new))
+            at = np.searchsorted(self.hashes, hashes[new])
             self.hashes = np.insert(self.hashes, at, hashes[new])
-            self.place = np.insert(self.place, at, np.arange(first, len(self.written)))
+            self.place = np.insert(self.place, at, len(self.counts) + np.arange(len(new)))
+            learned = [self._aligned(stretch(new[i : i + LEARNED_AT_ONCE])) for i in range(0, len(new), LEARNED_AT_ONCE)]
+            counts, links, written = zip(*learned, strict=True)
+            self.counts, self.links = np.concatenate([self.counts, *counts]), np.concatenate([self.links, *links])
+            self.ends, self.written = np.cumsum(self.counts[:, 3], dtype=np.int64), pa.concat_arrays([self.written, *written])
         return self.place[np.searchsorted(self.hashes, hashes)]
 
-    def _learn(self, stretches: list[bytes]) -> None:
-        """Encode and align stretches; one whose tokens don't give back its bytes has no tokens and -1 groups."""
+    def _aligned(self, stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """``COUNTS`` of each stretch, the links of all, and each one's groups as text.
+
+        A stretch whose tokens don't give back its bytes has no tokens and -1 groups.
+        """
         texts = [s.decode() for s in stretches]
         a = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
         b = self.b.encode([t[1:] for t in texts], num_threads=1)
@@ -141,29 +151,26 @@ class AlignedStretches:
 
         owner = np.repeat(np.arange(len(texts)), n_a)
         groups = np.bincount(owner[ending], minlength=len(texts))
-        n_links = np.bincount(owner, times, minlength=len(texts)).astype(np.int64)
-        self.written += self._groups_text(a, group_a, b, group_b, n_a + n_b)
         groups[~np.array(same, dtype=bool)] = -1
-        self.counts = np.concatenate([self.counts, np.column_stack([n_a, n_b, groups, n_links])])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(n_links)])
-        self.links = np.concatenate([self.links, links])
+        n_links = np.bincount(owner, times, minlength=len(texts))
+        counts = np.column_stack([n_a, n_b, groups, n_links]).astype(np.int32)
+        return counts, links, self._groups_text(a, group_a, b, group_b, n_a + n_b)
 
     @staticmethod
-    def _groups_text(a: np.ndarray, group_a: np.ndarray, b: np.ndarray, group_b: np.ndarray, sizes: np.ndarray) -> list[str]:
+    def _groups_text(a: np.ndarray, group_a: np.ndarray, b: np.ndarray, group_b: np.ndarray, sizes: np.ndarray) -> pa.Array:
         """Per stretch ``a1,a2|b1;a3|b2,b3``: the ids of each group."""
         side = np.concatenate([group_a * 2, group_b * 2 + 1])
         order = np.argsort(side, kind="stable")
         ids, side = np.concatenate([a, b])[order], side[order]
         after = np.where(side[1:] == side[:-1], 0, 1 + side[:-1] % 2)
-        marks = np.array([",", "|", ";"], dtype=object)[after].tolist() + [""]
-        parts = [f"{i}{mark}" for i, mark in zip(ids.tolist(), marks, strict=True)] if len(ids) else []
-        ends = np.cumsum(sizes).tolist()
-        return ["".join(parts[end - size : end]).rstrip(";") for end, size in zip(ends, sizes.tolist(), strict=True)]
+        marks = pa.array([",", "|", ";"], pa.large_string()).take(pa.array(np.append(after, 2)[: len(ids)]))
+        parts = pc.binary_join_element_wise(pa.array(ids).cast(pa.large_string()), marks, pa.scalar("", pa.large_string()))
+        return pc.utf8_rtrim(joined(parts, np.concatenate([[0], np.cumsum(sizes)]), ""), characters=";")
 
     def links_of(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All links of some stretches, and for each the number of its stretch within ``places``."""
-        size = self.counts[places, 3]
-        at = np.arange(size.sum()) + np.repeat(self.ends[places] - (np.cumsum(size) - size), size)
+        size = self.counts[places, 3].astype(np.int64)
+        at = np.arange(size.sum()) + np.repeat(self.ends[places] - np.cumsum(size), size)
         return self.links[at], np.repeat(np.arange(len(places)), size)
 
 
@@ -195,9 +202,11 @@ class _Block:
 
 
 def _blocks(texts: pa.Array, store: AlignedStretches) -> Iterator[_Block]:
-    texts = pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts.cast(pa.large_string()).fill_null(""), pa.scalar("", pa.large_string()))
-    for block in text_blocks(texts, BLOCK_BYTES):
-        yield _Block(block.data, block.offsets, store)
+    space, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+    for first in range(0, len(texts), 1000):
+        spaced = pc.binary_join_element_wise(space, texts[first : first + 1000].cast(pa.large_string()).fill_null(""), nothing)
+        for block in text_blocks(spaced):
+            yield _Block(block.data, block.offsets, store)
 
 
 def _documents_per_pair(texts: DataFrame, models: tuple[str, bytes]) -> DataFrame:
@@ -247,11 +256,10 @@ def _scored(rows: DataFrame, models: tuple[str, bytes], pairs: np.ndarray, docs:
                 at, stretch = at[known[: len(at)]], stretch[known]
                 worth = [np.bincount(stretch, table[at], minlength=len(counts)) for table in (best, docs)]
                 columns.append(np.stack([block.per_text(v) for v in (*counts.T, *worth)]))
-                written = [store.written[i] for i in block.places.tolist()]
-                bounds = np.searchsorted(block.rows, np.arange(block.count + 1)).tolist()
-                own = block.stretch.tolist()
-                for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                    digests.append(hashlib.sha256(";".join([written[i] for i in own[a:b]]).encode()).hexdigest() if b > a else "")
+                written = store.written.take(pa.array(block.places[block.stretch]))
+                for groups in joined(written, np.searchsorted(block.rows, np.arange(block.count + 1)), ";"):
+                    groups = groups.as_buffer()
+                    digests.append(hashlib.sha256(groups).hexdigest() if len(groups) else "")
             found = np.concatenate([np.zeros((len(COUNTS) + len(SUMS), 0), dtype=np.int64), *columns], axis=1)
             before = [batch.column(c) for c in SUMS]
             found[-2:] += np.stack([c.to_numpy() for c in before])
