@@ -49,7 +49,8 @@ def main(argv: list[str] | None = None) -> None:
         from marquee.plans.predict import score_with_saved_models
         from marquee.sources.tables import load_movie_tables
 
-        print(f"predictions: {score_with_saved_models(spark, load_movie_tables(spark, args.tables), args.models, args.out)}")
+        score_with_saved_models(spark, load_movie_tables(spark, args.tables), args.models, args.out)
+        print(f"predictions: {args.out}/predictions")
     else:
         from marquee.plans.predict import run_predictions
         from marquee.sources.tables import load_movie_tables

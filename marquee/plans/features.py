@@ -13,17 +13,18 @@ split whose statistics are applied to all.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, fields
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.scoring import holdout_flag, log_loss_term
 from marquee.functions.text import fold_latin
-from marquee.functions.values import present
 from marquee.operators.encode import credit_value
 from marquee.operators.keys import join_null_safe
 from marquee.plans.credits import director_encoding_tables, first_credit, writer_person_values
 from marquee.plans.ratings import crosswalk_rating_means, tweet_rating_means
-from marquee.plans.titles import TITLE_KEY, good_titles, impute_split_means, with_source_ordinals
+from marquee.plans.titles import TITLE_KEY, good_titles, impute_split_means, numeric_means, with_source_ordinals
 from marquee.session import materialize
 from marquee.sources.tables import MovieTables
 
@@ -37,43 +38,80 @@ FEATURE_TABLE_COLUMNS = [
 ]
 
 
+@dataclass(frozen=True)
+class FeatureLookups:
+    """Everything that a title's features are looked up in.
+
+    ``means``, ``director_fill`` and ``writer_fill`` have one row per split.
+    """
+
+    means: DataFrame
+    tweet_means: DataFrame
+    crosswalk_means: DataFrame
+    first_director: DataFrame
+    first_writer: DataFrame
+    director_values: DataFrame
+    director_fill: DataFrame
+    writer_sums: DataFrame
+    writer_credits: DataFrame
+    writer_fill: DataFrame
+
+    def stored(self) -> FeatureLookups:
+        """The same lookups, computed once and written to the shared folder."""
+        return FeatureLookups(*[materialize(getattr(self, f.name), f"lookup-{f.name.replace('_', '-')}") for f in fields(self)])
+
+
+def feature_lookups(tables: MovieTables, good: DataFrame, fit_split: str | None = None) -> FeatureLookups:
+    """Ratings and first credits by title, and the statistics of the good titles' splits (or of ``fit_split`` alone)."""
+    director_values, director_fill = director_encoding_tables(good, tables.directing, fit_split)
+    return FeatureLookups(
+        numeric_means(good),
+        tweet_rating_means(tables.mt_ratings).select("tconst", "mt_mean"),
+        crosswalk_rating_means(tables.ml_ratings, tables.ml_links).select("tconst", "ml_mean"),
+        first_credit(tables.directing, "director").select(F.col("movie").alias("tconst"), "director"),
+        first_credit(tables.writing, "writer").select(F.col("movie").alias("tconst"), "writer", F.lit(True).alias("__credited")),
+        director_values,
+        director_fill,
+        *writer_person_values(good, tables.writing),
+    )
+
+
 def title_feature_table(tables: MovieTables, fit_split: str | None = None, good: DataFrame | None = None) -> DataFrame:
     """Raw tables to one feature row per good title of each split.
 
+    The good titles feed several branches, so they are written once (see
+    ``materialize``) unless the caller passes an already stored copy.
+    """
+    if good is None:
+        good = materialize(good_titles(tables.titles), "good-titles")
+    return looked_up_features(with_source_ordinals(good), feature_lookups(tables, good, fit_split), fit_split)
+
+
+def looked_up_features(titles: DataFrame, lookups: FeatureLookups, fit_split: str | None = None) -> DataFrame:
+    """One feature row per title of ``titles``, which carry ``ord``.
+
     One wide frame per title collects every lookup keyed by the title id in
     consecutive joins on that key (both feed means, first director, first
     writer), then the director and writer statistics join on (split, person);
-    no branch is joined back on the title key.  The good titles feed several
-    branches, so they are written once (see ``materialize``) unless the caller
-    passes an already stored copy.
+    no branch is joined back on the title key.
     """
-    if good is None:
-        good = materialize(good_titles(tables.titles), "good-titles")
     stat_split = F.col("split") if fit_split is None else F.lit(fit_split)
-    ordered = with_source_ordinals(good).withColumn("__v", present(F.col("numVotes")))
-    base = impute_split_means(ordered, fit_split=fit_split).select(
-        *TITLE_KEY, "ord", "startYear", "endYear", "runtimeMinutes", "numVotes", "label", "__v",
+    base = impute_split_means(titles, fit_split, lookups.means).select(
+        *TITLE_KEY, "ord", "startYear", "endYear", "runtimeMinutes", "numVotes", "label",
         renamed_flag_from_titles().alias("renamed"), stat_split.alias("__stat_split"),
     )
-    mt = tweet_rating_means(tables.mt_ratings).select("tconst", "mt_mean")
-    ml = crosswalk_rating_means(tables.ml_ratings, tables.ml_links).select("tconst", "ml_mean")
-    first_director = first_credit(tables.directing, "director").select(F.col("movie").alias("tconst"), "director")
-    first_writer = first_credit(tables.writing, "writer").select(
-        F.col("movie").alias("tconst"), "writer", F.lit(True).alias("__credited")
-    )
     wide = (
-        base.join(mt, "tconst", "left").join(ml, "tconst", "left")
-        .join(first_director, "tconst", "left").join(first_writer, "tconst", "left")
+        base.join(lookups.tweet_means, "tconst", "left").join(lookups.crosswalk_means, "tconst", "left")
+        .join(lookups.first_director, "tconst", "left").join(lookups.first_writer, "tconst", "left")
     )
-    director_enc, director_fill = director_encoding_tables(good, tables.directing, fit_split)
-    wide = join_null_safe(wide, director_enc.withColumnRenamed("split", "__stat_split"), ["__stat_split", "director"], "left")
+    by_split = lambda statistics: statistics.withColumnRenamed("split", "__stat_split")
+    wide = join_null_safe(wide, by_split(lookups.director_values), ["__stat_split", "director"], "left")
     if fit_split is not None:
-        wide = wide.join(F.broadcast(director_fill.withColumnRenamed("split", "__stat_split")), ["__stat_split"], "left")
+        wide = wide.join(F.broadcast(by_split(lookups.director_fill)), ["__stat_split"], "left")
         wide = wide.withColumn("directors", F.coalesce(F.col("directors"), F.col("__fill"))).drop("__fill")
-    per_group_person, per_person, per_group_fill = writer_person_values(good, tables.writing)
-    wide = join_null_safe(wide, per_group_person.withColumnRenamed("split", "__stat_split"), ["__stat_split", "writer"], "left")
-    wide = join_null_safe(wide, per_person, ["writer"], "left")
-    wide = wide.join(F.broadcast(per_group_fill.withColumnRenamed("split", "__stat_split")), ["__stat_split"], "left")
+    wide = join_null_safe(wide, by_split(lookups.writer_sums), ["__stat_split", "writer"], "left")
+    wide = join_null_safe(wide, lookups.writer_credits, ["writer"], "left")
+    wide = wide.join(F.broadcast(by_split(lookups.writer_fill)), ["__stat_split"], "left")
     table = wide.withColumns(
         {
             "rating": F.coalesce(F.col("ml_mean"), F.col("mt_mean")),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from marquee.functions.text import fold_latin_sql
 from marquee.plans.credits_sql import CREDIT_CTE
 from marquee.plans.ratings_sql import RATING_MEANS_CTE
+from marquee.plans.titles_sql import KEPT_TITLES_CTE
 
 _RENAMED = (
     f"CASE WHEN {fold_latin_sql('i.originalTitle')} <> '' "
@@ -145,3 +146,11 @@ JOIN writer_enc w ON w.split = i.split AND w.tconst = i.tconst
 LEFT JOIN mt_means mt ON mt.tconst = i.tconst
 LEFT JOIN ml_means ml ON ml.tconst = i.tconst
 """
+
+WIDE_TABLE_WITH_OWN_FEATURES_SQL = f"""
+WITH assembled AS ({ASSEMBLED_FEATURES_SQL}), {KEPT_TITLES_CTE}
+SELECT a.*, CAST(coalesce(length(g.primaryTitle), 0) AS DOUBLE) AS titleLength, CAST(r.n AS DOUBLE) AS nRatings
+FROM assembled a
+JOIN good g ON g.split = a.split AND g.tconst = a.tconst
+LEFT JOIN (SELECT printf('tt%07d', tconst) AS tconst, count(rating) AS n FROM mt_ratings GROUP BY ALL) r ON r.tconst = a.tconst
+"""

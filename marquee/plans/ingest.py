@@ -9,16 +9,19 @@ rerun after a stop leaves the same tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.sources.landed import (
     read_credit_records,
+    read_delimited,
     read_links,
     read_second_feed,
     read_title_shards,
-    read_tweet_feed,
 )
+from marquee.sources.schemas import TWEET_FEED_SCHEMA
 
 # File names of the non-title inputs inside a landed folder.
 LANDED_FILES = {
@@ -31,21 +34,24 @@ LANDED_FILES = {
 
 
 def read_landed_tables(spark: SparkSession, landed: str) -> dict[str, DataFrame]:
+    """The six raw tables, and the feed's malformed lines as ``mt_ratings_quarantine``."""
     base = landed.rstrip("/")
+    tweets, malformed = read_delimited(spark, f"{base}/{LANDED_FILES['mt_ratings']}", TWEET_FEED_SCHEMA)
     directing = read_credit_records(spark, f"{base}/{LANDED_FILES['directing']}", "director")
     writing = read_credit_records(spark, f"{base}/{LANDED_FILES['writing']}", "writer")
     return {
         "titles": read_title_shards(spark, base),
         "directing": directing.select("movie", "director", F.col("ord").alias("pos")),
         "writing": writing.select("movie", "writer", F.col("ord").alias("pos")),
-        "mt_ratings": read_tweet_feed(spark, f"{base}/{LANDED_FILES['mt_ratings']}"),
+        "mt_ratings": tweets,
+        "mt_ratings_quarantine": malformed,
         "ml_links": read_links(spark, f"{base}/{LANDED_FILES['ml_links']}"),
         "ml_ratings": read_second_feed(spark, f"{base}/{LANDED_FILES['ml_ratings']}"),
     }
 
 
 def ingest_landed_files(spark: SparkSession, landed: str, out: str) -> DataFrame:
-    """Write the six raw tables under ``out`` (overwrite) and report their row counts.
+    """Write the six raw tables under ``out`` (overwrite) and report their row counts; malformed feed lines are kept beside them.
 
     The six writes are independent, so they are submitted from a thread pool
     and their Spark jobs share the cluster.
@@ -60,8 +66,6 @@ def ingest_landed_files(spark: SparkSession, landed: str, out: str) -> DataFrame
 
     tables = read_landed_tables(spark, landed)
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        counts = [f.result() for f in [pool.submit(store, name, df) for name, df in tables.items()]]
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+        stored = {name: pool.submit(store, name, df) for name, df in tables.items()}
+        counts = [future.result() for name, future in stored.items() if not name.endswith("_quarantine")]
+    return reduce(DataFrame.unionByName, counts)

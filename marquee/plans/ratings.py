@@ -170,3 +170,11 @@ def feed_hot_titles(mt_ratings: DataFrame, ml_ratings: DataFrame, top: int = 10)
         )
         out = ranked if out is None else out.unionByName(ranked)
     return out
+
+
+def rating_scale_check(mt_ratings: DataFrame, ml_ratings: DataFrame, ml_links: DataFrame) -> DataFrame:
+    """Both feeds' means and counts of each title that both rate, with the ratio of the means."""
+    mt = tweet_rating_means(mt_ratings).where("mt_mean IS NOT NULL").withColumnRenamed("n_ratings", "mt_n")
+    ml = crosswalk_rating_means(ml_ratings, ml_links).where("ml_mean IS NOT NULL").withColumnRenamed("n_ratings", "ml_n")
+    ratio = F.when(F.col("ml_mean") != 0, F.col("mt_mean") / F.col("ml_mean"))
+    return mt.join(ml, "tconst").select("tconst", "mt_mean", "mt_n", "ml_mean", "ml_n", ratio.alias("ratio"))

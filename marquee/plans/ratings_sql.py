@@ -100,3 +100,11 @@ ml_top AS (SELECT 'ml' AS feed, feed_id, n_rows, n_rows / (SELECT count(*) FROM
            FROM ml ORDER BY n_rows DESC, feed_id LIMIT 10)
 SELECT * FROM mt_top UNION ALL SELECT * FROM ml_top
 """
+
+RATING_SCALE_CHECK_SQL = f"""
+WITH {RATING_MEANS_CTE}
+SELECT tconst, mt.mt_mean, mt.n_ratings AS mt_n, ml.ml_mean, ml.n_ratings AS ml_n,
+       CASE WHEN ml.ml_mean <> 0 THEN mt.mt_mean / ml.ml_mean END AS ratio
+FROM mt_means mt JOIN ml_means ml USING (tconst)
+WHERE mt.mt_mean IS NOT NULL AND ml.ml_mean IS NOT NULL
+"""

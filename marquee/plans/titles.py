@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import fold_latin
-from marquee.functions.values import integer_or_null, is_unreadable, present, truncated
+from marquee.functions.values import canonical_title_id, integer_or_null, is_unreadable, present, truncated
 from marquee.operators.encode import fill_with_means, group_means, target_encode
 from marquee.operators.keys import first_row_per_key, repeated_keys
 from marquee.operators.ordinal import number_within_groups
@@ -121,14 +121,20 @@ def split_column_means(good: DataFrame) -> DataFrame:
     )
 
 
-def impute_split_means(good: DataFrame, fit_split: str | None = None) -> DataFrame:
+def numeric_means(good: DataFrame) -> DataFrame:
+    """One row per split with the mean of each numeric column."""
+    return group_means(numeric_columns(good), ["split"], NUMERIC_COLUMNS)
+
+
+def impute_split_means(good: DataFrame, fit_split: str | None = None, means: DataFrame | None = None) -> DataFrame:
     """Fill missing numeric values with the mean of the title's own split.
 
-    With ``fit_split`` the means of that split are applied to every split.
+    With ``fit_split`` the means of that split are applied to every split.  ``means`` are
+    those of the given titles unless the caller has others (see ``numeric_means``).
     Returns the good rows with the four numeric columns replaced by doubles.
     """
     parsed = numeric_columns(good)
-    means = group_means(parsed, ["split"], NUMERIC_COLUMNS)
+    means = numeric_means(good) if means is None else means
     if fit_split is None:
         return fill_with_means(parsed, means, ["split"], NUMERIC_COLUMNS)
     fitted = means.where(F.col("split") == fit_split).withColumnRenamed("split", "__fit_split")
@@ -175,3 +181,10 @@ def label_class_balance(good: DataFrame) -> DataFrame:
 def quarantine_reason_counts(titles: DataFrame) -> DataFrame:
     """How many kept title rows each split sets aside, by reason."""
     return quarantined_titles(titles).groupBy("split", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def title_genres(good: DataFrame, feed: DataFrame) -> DataFrame:
+    """One row per good title and genre of its line in a genre feed ``(tconst, title, genre)``, genres being parted by '|'."""
+    genres = F.explode(F.array_distinct(F.split("genre", r"\|")))
+    listed = feed.select(canonical_title_id(F.col("tconst")).alias("tconst"), "title", genres.alias("genre")).where("genre != ''")
+    return good.select(*TITLE_KEY).join(listed, "tconst").select(*TITLE_KEY, "title", "genre")

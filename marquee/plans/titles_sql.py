@@ -6,6 +6,8 @@ Each constant states a result over tables registered under their own names
 
 from __future__ import annotations
 
+from marquee.functions.text import fold_latin_sql
+
 # Integer text for DuckDB's regular expressions (same rule as the Spark side).
 INTEGER_PATTERN = r"^[ \t]*([+-]?[0-9]+)[ \t]*\z"
 
@@ -118,21 +120,15 @@ FROM good WHERE split = 'train'
 """
 
 
-def _fold(expr: str) -> str:
-    from marquee.functions.text import fold_latin_sql
-
-    return fold_latin_sql(expr)
-
-
 FOLDED_TITLES_SQL = f"""
-SELECT shard, line, tconst, {_fold('primaryTitle')} AS primary_folded, {_fold('originalTitle')} AS original_folded
+SELECT shard, line, tconst, {fold_latin_sql('primaryTitle')} AS primary_folded, {fold_latin_sql('originalTitle')} AS original_folded
 FROM titles
 """
 
 RENAMED_FLAGS_SQL = f"""
 WITH {KEPT_TITLES_CTE}
 SELECT split, tconst,
-       CAST(CASE WHEN {_fold('originalTitle')} <> '' AND {_fold('originalTitle')} <> {_fold('primaryTitle')} THEN 1 ELSE 0 END AS INTEGER) AS renamed
+       CAST(CASE WHEN {fold_latin_sql('originalTitle')} <> '' AND {fold_latin_sql('originalTitle')} <> {fold_latin_sql('primaryTitle')} THEN 1 ELSE 0 END AS INTEGER) AS renamed
 FROM good
 """
 
@@ -152,3 +148,18 @@ QUARANTINE_REASON_COUNTS_SQL = f"""
 WITH {KEPT_TITLES_CTE}
 SELECT split, reason, count(*) AS n_rows FROM checked WHERE reason IS NOT NULL GROUP BY split, reason
 """
+
+SCORED_TITLES_SEEN_IN_TRAINING_SQL = f"""
+WITH {KEPT_TITLES_CTE},
+named AS (
+  SELECT split, tconst, {_int('startYear')} AS year, label,
+         trim(regexp_replace(lower({fold_latin_sql('primaryTitle')}), ' +', ' ', 'g'), ' ') AS name
+  FROM good
+)
+SELECT s.split, s.tconst, bool_or(t.tconst = s.tconst) AS same_id, count(*) AS n_matches,
+       count(*) FILTER (WHERE t.label) AS n_true, count(*) FILTER (WHERE NOT t.label) AS n_false
+FROM named s JOIN named t
+  ON t.split = 'train' AND (t.tconst = s.tconst OR (t.name = s.name AND t.year = s.year AND s.name <> ''))
+WHERE s.split <> 'train'
+GROUP BY s.split, s.tconst
+"""

@@ -294,6 +294,30 @@ def assemble_from_feature_store(spark: SparkSession, folder: str) -> DataFrame:
     return assemble_from_store(read_feature_store(spark, path))
 
 
+# Ratings per feed id; ids with only missing ratings have 0.
+RATING_COUNT_STATEMENT = "SELECT tconst, count(rating) AS nRatings FROM {feed} GROUP BY tconst"
+
+
+def wide_table_with_own_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table with two features of the caller's own: the length of the title and its number of tweet ratings."""
+    from marquee.plans.store import (
+        add_column_feature,
+        add_sql_feature,
+        assemble_from_store,
+        feature_store_rows,
+        read_feature_store,
+        write_feature_store,
+    )
+
+    t = _tables(spark, folder)
+    path = f"{run_dir(spark, 'feature-store')}/store"
+    good = materialize(T.good_titles(t.titles), "good-titles")
+    write_feature_store(feature_store_rows(t, good), path)
+    add_column_feature(good, path, "titleLength", "primaryTitle", lambda title: F.length(F.coalesce(title, F.lit(""))))
+    add_sql_feature(good, path, RATING_COUNT_STATEMENT, feed=t.mt_ratings)
+    return assemble_from_store(read_feature_store(spark, path))
+
+
 # ---- models -------------------------------------------------------------
 
 def _stored_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,6 +361,23 @@ def score_titles_routed(spark: SparkSession, folder: str) -> DataFrame:
     return scored
 
 
+def score_with_saved_models(spark: SparkSession, folder: str) -> DataFrame:
+    """One run trains and saves both models; another scores test and validation titles with what it finds saved."""
+    from marquee.models.fallback import save_pair, train_fallback_pair
+    from marquee.plans.predict import score_with_saved_models as score
+
+    saved = f"{run_dir(spark, 'models')}/mlp"
+    save_pair(train_fallback_pair(_stored_features(spark, folder)), saved)
+    return score(spark, _tables(spark, folder), saved, run_dir(spark, "score-saved"))
+
+
+def model_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much worse each model's holdout loss gets when one feature's values are shuffled."""
+    from marquee.models.fallback import feature_importance, train_fallback_pair
+
+    return feature_importance(train_fallback_pair(_stored_features(spark, folder)))
+
+
 def prediction_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted true and false counts per scored split, both values listed."""
     from marquee.models.fallback import class_counts
@@ -456,6 +497,22 @@ def append_title_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- monitoring reports -------------------------------------------------
 
+def scored_titles_seen_in_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Test and validation titles that train holds too, by id or by name and year."""
+    from marquee.plans.leakage import scored_titles_seen_in_training as seen
+
+    return seen(_good(spark, folder, ["primaryTitle", "label"]))
+
+
+def rating_scale_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Both feeds' mean ratings side by side; the median of their ratio is stored beside the rows."""
+    base = run_dir(spark, "rating-scale")
+    R.rating_scale_check(*[read_table(spark, folder, name) for name in ("mt_ratings", "ml_ratings", "ml_links")]).write.parquet(f"{base}/titles")
+    rows = spark.read.parquet(f"{base}/titles")
+    rows.agg(F.percentile_approx("ratio", 0.5, 10000).alias("median_ratio"), F.count("ratio").alias("n_titles")).write.parquet(f"{base}/median")
+    return rows
+
+
 def quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per split and reason, how many kept title rows are set aside."""
     return T.quarantine_reason_counts(read_table(spark, folder, "titles"))

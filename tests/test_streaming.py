@@ -3,7 +3,10 @@
 import os
 import tempfile
 
+import pytest
+
 from marquee.plans.ratings import crosswalk_rating_means, tweet_rating_means
+from marquee.sources import versions
 from marquee.sources.schemas import SECOND_FEED_SCHEMA, TWEET_FEED_SCHEMA
 from marquee.streaming.feeds import (
     crosswalk_rating_means_stream,
@@ -15,7 +18,7 @@ from marquee.streaming.feeds import (
     title_ratings_upsert_stream,
     tweet_rating_means_stream,
 )
-from marquee.streaming.upsert import read_upserted, upsert_batch
+from marquee.streaming.upsert import drop_replaced, read_upserted, upsert_batch
 
 DAY = 86400
 # Feed rows below are made up for the test.
@@ -115,15 +118,35 @@ def test_ingest_quarantines_malformed_lines_across_restarts(spark):
     assert sorted(r.line for r in spark.read.parquet(f"{base}/quarantine").collect()) == ["7::8", "abc::1::2::3"]
 
 
-def test_replayed_batch_loses_no_key(spark):
+def test_a_stop_before_or_after_the_switch_loses_and_doubles_no_key(spark, monkeypatch):
     table = tempfile.mkdtemp(prefix="marquee-upsert-") + "/t"
     first = spark.createDataFrame([(i, 1.0) for i in range(200)], "id int, value double")
-    second = spark.createDataFrame([(i, 2.0) for i in range(0, 200, 2)], "id int, value double")
+    second = spark.createDataFrame([(i, 2.0) for i in range(0, 250, 2)], "id int, value double")
+    old, new = [(i, 1.0) for i in range(200)], sorted([(i, 1.0) for i in range(1, 200, 2)] + [(i, 2.0) for i in range(0, 250, 2)])
     upsert_batch(first, table, ["id"], 0)
-    # A batch that stopped half way and is then replayed in full.
-    upsert_batch(second.where("id < 50"), table, ["id"], 1)
-    upsert_batch(second, table, ["id"], 1)
-    assert _rows(read_upserted(spark, table)) == [(i, 1.0 if i % 2 else 2.0) for i in range(200)]
+    with monkeypatch.context() as stopped:
+        # The merged parts are written, the list of folders isn't.
+        stopped.setattr(versions, "_switch", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            upsert_batch(second, table, ["id"], 1)
+    assert _rows(read_upserted(spark, table)) == old
+    for _ in range(2):
+        # Replayed in full, then once more as after a stop between the switch and the checkpoint.
+        upsert_batch(second, table, ["id"], 1)
+        assert _rows(read_upserted(spark, table)) == new
+
+
+def test_untouched_parts_keep_their_files_and_replaced_ones_go(spark):
+    table = tempfile.mkdtemp(prefix="marquee-upsert-") + "/t"
+    made = []
+    for number in range(4):
+        upsert_batch(spark.createDataFrame([(i, number) for i in (range(500) if number == 0 else [7])], "id int, value int"), table, ["id"], number)
+        made.append(number + 1)
+        drop_replaced(spark, table, made)
+    folders = versions.latest_version(spark, table).parts.values()
+    assert {f.split("/")[0] for f in folders} == {"version=1", "version=4"}
+    assert sorted(versions.names_in(spark, f"{table}/data")) == ["version=1", "version=3", "version=4"]
+    assert _rows(read_upserted(spark, table)) == [(i, 3 if i == 7 else 0) for i in range(500)]
 
 
 def test_feed_is_read_from_a_file_and_from_a_folder(spark):
