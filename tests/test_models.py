@@ -1,13 +1,19 @@
 """The fallback pair on sf0.01: one score per input row, identical scores after reload, useful accuracy."""
 
 import os
+import shutil
 import tempfile
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.models.fallback import (
+    FallbackSplit,
     class_counts,
+    feature_importance,
+    holdout_quality,
     route_score_distribution,
     load_pair,
     probability_of_true,
@@ -16,8 +22,10 @@ from marquee.models.fallback import (
     train_fallback_pair,
     training_report,
 )
+from marquee.operators import permute
 from marquee.plans.features import training_rows
-from marquee.plans.predict import stored_features
+from marquee.plans.predict import score_with_saved_models, stored_features
+from marquee.sources.sinks import read_numbered_lines
 from marquee.sources.tables import load_movie_tables
 
 
@@ -73,3 +81,56 @@ def test_route_score_distribution_is_ordered(spark, features, pair):
     assert sum(r.n for r in rows) == scored.count()
     for r in rows:
         assert 0.0 <= r.p10 <= r.p25 <= r.p50 <= r.p75 <= r.p90 <= 1.0
+
+
+def test_scoring_with_saved_models_equals_the_training_run(spark, features, pair):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    out = tempfile.mkdtemp(prefix="marquee-saved-")
+    tables = load_movie_tables(spark, folder)
+    paths = save_pair(pair, f"{out}/models")
+    # Labels play no part.
+    blind = replace(tables, titles=tables.titles.withColumn("label", F.lit(None).cast("boolean")))
+    scored = {(r.split, r.tconst): r for r in score_with_saved_models(spark, blind, f"{out}/models", f"{out}/run").collect()}
+    want = score_routed(features, pair["base"][0], pair["rated"][0]).collect()
+    assert len(scored) == len(want)
+    for r in want:
+        got = scored[r.split, r.tconst]
+        assert (got.ord, got.route) == (r.ord, r.route) and got.probability == pytest.approx(r.probability, abs=1e-9)
+    lines = sorted(tuple(r) for r in read_numbered_lines(spark, f"{out}/run/predictions").collect())
+    assert lines == sorted((s, r.ord + 1, str(r.prediction)) for (s, _), r in scored.items())
+
+    # Take the fitted weights out of one model: the run names it and leaves the files.
+    stage = next(n for n in sorted(os.listdir(f"{paths['rated']}/stages")) if "Perceptron" in n)
+    shutil.rmtree(f"{paths['rated']}/stages/{stage}/data")
+    with pytest.raises(ValueError, match="rated model"):
+        score_with_saved_models(spark, tables, f"{out}/models", f"{out}/run")
+    assert sorted(tuple(r) for r in read_numbered_lines(spark, f"{out}/run/predictions").collect()) == lines
+
+
+def test_importance_of_shuffled_features(spark, features, pair):
+    rows = feature_importance(pair).collect()
+    assert [(r.model, r.feature) for r in rows if r.model == "base"] and len(rows) == 15
+    for name, (model, split) in pair.items():
+        own = [r for r in rows if r.model == name]
+        quality = holdout_quality(model, split.holdout).first()
+        assert {r.n_holdout for r in own} == {quality.n_holdout}
+        assert all(r.log_loss == pytest.approx(quality.holdout_log_loss) for r in own)
+        assert all(r.importance == pytest.approx(r.shuffled_log_loss - r.log_loss) for r in own)
+    constant = {n: (m, FallbackSplit(s.fit, s.holdout.withColumn("endYear", F.lit(2000.0)))) for n, (m, s) in pair.items()}
+    assert all(abs(r.importance) < 1e-9 for r in feature_importance(constant).collect() if r.feature == "endYear")
+    nothing = {n: (m, FallbackSplit(s.fit, s.holdout.where("false"))) for n, (m, s) in pair.items()}
+    assert {(r.n_holdout, r.log_loss, r.importance) for r in feature_importance(nothing).collect()} == {(0, None, None)}
+
+
+def test_permutation_deals_every_value_once(spark, monkeypatch):
+    monkeypatch.setattr(permute, "ROWS_PER_BUCKET", 40)
+    rows = spark.range(500).select(F.col("id"), F.when(F.col("id") % 7 != 0, F.col("id") % 50).alias("value")).repartition(5)
+    got = permute.permuted_rows(rows, "id", ["value"]).collect()
+    assert sorted(r.id for r in got) == list(range(500))
+    assert Counter(r.other.value for r in got) == Counter(r.value for r in got)
+    assert sum(r.other.value == r.value for r in got) < 100
+
+
+def test_boosted_trees_reach_their_bars(features):
+    report = {r.model: r for r in training_report(train_fallback_pair(features, "gbt")).collect()}
+    assert report["base"].holdout_accuracy >= 0.60 and report["rated"].holdout_accuracy >= 0.65

@@ -2,11 +2,17 @@
 
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
 
+from marquee.models.fallback import score_routed, train_fallback_pair
+from marquee.plans.features import feature_lookups, title_feature_table
 from marquee.plans.ratings import crosswalk_rating_means, tweet_rating_means
+from marquee.plans.titles import good_titles
+from marquee.session import materialize
 from marquee.sources import versions
+from marquee.sources.landed import read_unlabelled_shards
 from marquee.sources.schemas import SECOND_FEED_SCHEMA, TWEET_FEED_SCHEMA
 from marquee.streaming.feeds import (
     crosswalk_rating_means_stream,
@@ -18,6 +24,8 @@ from marquee.streaming.feeds import (
     title_ratings_upsert_stream,
     tweet_rating_means_stream,
 )
+from marquee.sources.tables import load_movie_tables
+from marquee.streaming.titles import FIT_SPLIT, read_landed_predictions, score_landed_titles
 from marquee.streaming.upsert import drop_replaced, read_upserted, upsert_batch
 
 DAY = 86400
@@ -159,3 +167,39 @@ def test_feed_is_read_from_a_file_and_from_a_folder(spark):
         feed = read_stored_feed(spark, f"{base}/{kind}", "mt_ratings", TWEET_FEED_SCHEMA)
         tweet_rating_means_stream(feed, f"{base}/{kind}-table", f"{base}/{kind}-checkpoint")
         assert read_upserted(spark, f"{base}/{kind}-table").count() == 3
+
+
+def _land_shard(folder, name, lines):
+    with open(f"{folder}/{name}", "w") as f:
+        f.write("tconst,primaryTitle,originalTitle,startYear,endYear,runtimeMinutes,numVotes\n" + "".join(f"{x}\n" for x in lines))
+
+
+def test_landed_titles_are_scored_once_and_as_in_a_batch(spark):
+    tables = load_movie_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    train = tables.titles.where("split = 'train'")
+    pair = {name: model for name, (model, _) in train_fallback_pair(materialize(title_feature_table(tables), "features")).items()}
+    lookups = feature_lookups(tables, good_titles(train), FIT_SPLIT).stored()
+    base = tempfile.mkdtemp(prefix="marquee-titles-")
+    os.makedirs(f"{base}/landing")
+    run = lambda: score_landed_titles(spark, f"{base}/landing", lookups, pair, f"{base}/out", f"{base}/ck")
+    # Made-up titles; tt0000002 can't be read, and comes again with a readable year.
+    _land_shard(f"{base}/landing", "test-1.csv", ["tt0000001,One,,2001,\\N,90,5.0", "tt0000002,Two,,MMI,\\N,90,5.0", "tt0000001,Later,,1990,\\N,9,5.0"])
+    run()
+    _land_shard(f"{base}/landing", "test-2.csv", ["tt0000002,Two,,2001,\\N,90,5.0", "tt0000003,Three,,\\N,\\N,70,", "tt0000001,One,,1950,\\N,90,5.0"])
+    run()
+    # As if the run had stopped after writing the scores: the second batch is replayed.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{base}/ck/commits/{name}")
+    _land_shard(f"{base}/landing", "validation-1.csv", ["tt0000001,One,,2001,\\N,90,5.0"])
+    run()
+    run()
+    got = {(r.split, r.tconst): r for r in read_landed_predictions(spark, f"{base}/out").collect()}
+    assert {k: r.shard for k, r in got.items()} == {
+        ("test", "tt0000001"): "test-1.csv", ("test", "tt0000003"): "test-2.csv", ("validation", "tt0000001"): "validation-1.csv"
+    }
+    assert read_landed_predictions(spark, f"{base}/out").count() == 3
+    assert [r.tconst for r in spark.read.parquet(f"{base}/out/quarantine").collect()] == ["tt0000002"]
+    whole = replace(tables, titles=train.unionByName(read_unlabelled_shards(spark, f"{base}/landing")))
+    for r in score_routed(title_feature_table(whole, fit_split=FIT_SPLIT), pair["base"], pair["rated"]).collect():
+        assert (got[r.split, r.tconst].route, got[r.split, r.tconst].prediction) == (r.route, r.prediction)
+        assert got[r.split, r.tconst].probability == pytest.approx(r.probability, abs=1e-9)
