@@ -22,17 +22,21 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from marquee.llm.labelled_pages import PAGES
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^'">]|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+# A quotation begins only after an equals sign; no part of a tag is read twice.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>|<[!?][^>]*+>""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S+))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+")
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "strike strong sub sup time tt u var wbr picture source math semantics mi mn mo ms mtext mspace mrow mfrac msqrt mroot msub msup "
+    "msubsup munder mover munderover mstyle mpadded".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head script style title noscript template iframe svg math object select button textarea option".split())
+UNSEEN = frozenset("head script style title noscript template iframe svg textarea option".split())
 RAW = frozenset("script style title noscript template iframe textarea svg".split())
+#: Left out with all they hold, without ending the sentence around them.
+CONTROLS = frozenset("button select object annotation annotation-xml".split())
 #: An opening tag ends an open element of these kinds, if it lies within the same container.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 CONTAINERS = frozenset("table ul ol dl article section div main aside body blockquote form".split())
@@ -128,16 +132,23 @@ def page_tree(page: str) -> Tree:
             parts.append(text)
             linked += len(text.strip()) if in_link else 0
 
-    size = len(page)
+    size, last = len(page), page.rfind(">") + 1
     while at < size:
-        match = TAG.search(page, at)
+        # No tag ends later, so none is looked for there.
+        match = TAG.search(page, at, last) if at < last else None
         if match is None:
-            said(page[at:])
+            said(page[at:].partition("<!--")[0])
             break
         said(page[at : match.start()])
         at = match.end()
         tag = (match[2] or "").lower()
         if not tag:
+            if match[0].startswith("<!--") and not match[0].endswith("-->"):
+                break
+            continue
+        if tag in CONTROLS:
+            end = None if match[1] else re.compile(f"</{re.escape(tag)}\\s*>", re.I).search(page, at)
+            at = end.end() if end else at
             continue
         if tag in INLINE:
             if tag == "a":

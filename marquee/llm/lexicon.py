@@ -7,7 +7,7 @@ from collections.abc import Iterable
 import numpy as np
 
 NONE, EXACT, MISSPELLED = 0, 1, 2
-_WIDTH = 28
+LETTERS_AT_ONCE = 8_000_000
 _MATCHED = (-1, 0)
 
 
@@ -24,10 +24,13 @@ class Lexicon:
         self.ends: dict[int, int] = {}
         self.stems: set[int] = set()
         self.longest: list[int] = [0]
-        for term in sorted({t for t in terms if 0 < len(t) < _WIDTH - 1}):
+        terms, stems = list(terms), list(stems)
+        for term in sorted({t for t in terms if t}):
             self.ends[self._add(term, len(term))] = len(term)
-        for stem in sorted({s for s in stems if 0 < len(s) < _WIDTH - 1}):
+        for stem in sorted({s for s in stems if s}):
             self.stems.add(self._add(stem, 0))
+        # Longer words can be cut here: they match a stem by then or nothing.
+        self.width = max(map(len, [*terms, *stems]), default=0) + 2
         letters = sorted({c for node in self.children for c in node})
         self.symbols = np.full(max(map(ord, letters), default=0) + 2, 1, dtype=np.int16)
         self.symbols[0] = 0
@@ -87,11 +90,14 @@ class Lexicon:
 
     def match(self, words: list[str]) -> np.ndarray:
         """``NONE``, ``EXACT`` or ``MISSPELLED`` for each word."""
-        if not words:
-            return np.zeros(0, dtype=np.int8)
-        codes = np.array(words, dtype=f"<U{_WIDTH}").view(np.uint32).reshape(len(words), _WIDTH)
+        most = max(1, LETTERS_AT_ONCE // self.width)
+        found = [self._kinds_of(words[i : i + most]) for i in range(0, len(words), most)]
+        return np.concatenate([np.zeros(0, dtype=np.int8), *found])
+
+    def _kinds_of(self, words: list[str]) -> np.ndarray:
+        codes = np.array(words, dtype=f"<U{self.width}").view(np.uint32).reshape(len(words), self.width)
         codes = np.minimum(codes, len(self.symbols) - 1)
         state = np.zeros(len(words), dtype=np.int32)
-        for i in range(_WIDTH):
+        for i in range(self.width):
             state = self.table[state, self.symbols[codes[:, i]]]
         return self.kinds[state]

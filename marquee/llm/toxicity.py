@@ -98,8 +98,9 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn terms, stems and the score's scale from at most ``most`` labelled documents.
 
-    At most ``MOST_TERMS`` terms reach the driver, besides one number per labelled
-    document.  Without toxic examples no text scores high.
+    The model holds the ``MOST_TERMS`` most frequent terms and as many stems, of any length,
+    and up to a hundred times as many ordinary words that resemble them, the most frequent
+    first.  Besides these, one number per labelled document reaches the driver.  Without toxic examples no text scores high.
     """
     sample = labelled_sample(docs.select(id_col, text_col), labels, id_col, label_col, most).persist()
     counts = _term_counts(sample, text_col).persist()
@@ -128,8 +129,8 @@ def fit_toxicity_model(
             yield batch.filter(pa.array(lexicon.match(batch.column(0).to_pylist()) == MISSPELLED))
 
     # Words of clean documents that happen to be one edit from a term.
-    ordinary = counts.where("other > 0 AND other >= toxic").select("word").mapInArrow(near, "word string")
-    ordinary = frozenset(r["word"] for r in ordinary.limit(100 * MOST_TERMS).collect())
+    ordinary = counts.where("other > 0 AND other >= toxic").select("word", "other").mapInArrow(near, "word string, other long")
+    ordinary = frozenset(r["word"] for r in ordinary.orderBy(F.desc("other"), "word").limit(100 * MOST_TERMS).collect())
 
     def strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
