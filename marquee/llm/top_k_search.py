@@ -1,12 +1,12 @@
-"""Exact BM25 search: whole texts as queries, scored against every document of a task, merged over all tasks.
-
-A whole text asks for hundreds of words, most documents hold some of them, and every
-one adds to the score, so each pair of query and document is scored.  The words that
-most queries ask for make up most of the work: they are one matrix product.  All other
-words go from a document straight to the queries that ask for them.  The best documents
-found so far carry over to a task's next documents, and a task returns k documents a
-query at most, however many tie.  Document counts and lengths are global, so the results
-of tasks merge exactly.
+"""Exact BM25 search: whole texts as queries, with block-max pruning in each task, merged over all tasks.
+
+A task sorts the documents of a text block by likeness and cuts them into runs.  The
+greatest weight of each term in a run bounds what any of its documents can score; a run is
+scored only for the queries whose tenth best document so far its bound reaches.
+
+The first bar of each query comes from a small share of all documents, which is raised step
+by step, so that a task returns few documents that others beat.  Document counts and
+lengths are global, so the results of tasks merge exactly.
 """
 
 from __future__ import annotations
@@ -25,9 +25,13 @@ from marquee.session import materialize
 
 K1, B = 1.2, 0.75
 COMMON_TERMS = 512
+RUN = 64
 QUERY_BLOCK = 20_000
 QUERY_BLOCK_TERMS = 4_000_000
 SCORED_AT_ONCE = 4_000_000
+# The first pass reads about so many documents in as many tasks as STEP; each further pass reads STEP times as many.
+FIRST_DOCUMENTS = 10_000
+STEP = 8
 
 
 def _term_rows(batch_column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -101,11 +105,14 @@ class _Asked:
         for line, term in zip(self.common, most, strict=True):
             line[self.numbers[self.starts[term] : self.starts[term + 1]]] = 1
 
-    def scores(self, count: int, rows: np.ndarray, at: np.ndarray, weight: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Scores of ``count`` documents (down) for all queries (across), some documents at a time, with the first one's row.
+    def scores(
+        self, count: int, rows: np.ndarray, at: np.ndarray, weight: np.ndarray, chosen: np.ndarray | slice = slice(None)
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Scores of ``count`` documents (down) for the ``chosen`` queries (across), some documents at a time, with the first one's row.
 
         Document ``rows``, in order, hold the terms at places ``at`` with ``weight``.
         """
+        common = self.common[:, chosen]
         asking = np.diff(self.starts)
         spread = np.where(self.column[at] < 0, asking[at], 0)
         ends = np.cumsum(np.bincount(rows, spread, count) + self.size + len(self.common))
@@ -124,31 +131,49 @@ class _Asked:
             place = np.arange(times.sum()) + np.repeat(self.starts[term] - (np.cumsum(times) - times), times)
             pair = np.repeat(row * self.size, times) + self.numbers[place]
             scores = np.bincount(pair, np.repeat(value, times), (last - first) * self.size).reshape(-1, self.size)
-            yield first, scores + held @ self.common
+            yield first, scores[:, chosen] + held @ common
             first = last
 
 
+def _runs(count: int, rows: np.ndarray, at: np.ndarray, column: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The number of each document's run: documents with the same three weightiest common terms lie together."""
+    shared = column[at] >= 0
+    order = np.lexsort((-weight[shared], rows[shared]))
+    held, term = rows[shared][order], column[at][shared][order]
+    rank = np.arange(len(held)) - np.searchsorted(held, held)
+    weightiest = np.full((3, count), -1)
+    weightiest[rank[rank < 3], held[rank < 3]] = term[rank < 3]
+    place = np.empty(count, dtype=np.int64)
+    place[np.lexsort(weightiest[::-1])] = np.arange(count)
+    return place // RUN
+
+
 class _Best:
-    """The best k documents so far of each query; ties go to the smaller id."""
+    """The best k documents so far of each query, none below its bar; ties go to the smaller id."""
 
-    def __init__(self, size: int, k: int, ids: np.ndarray):
-        self.k, self.least = k, np.zeros(size)
+    def __init__(self, bars: np.ndarray, k: int, ids: np.ndarray):
+        self.k, self.least = k, bars.copy()
         self.numbers, self.scores, self.ids = np.zeros(0, dtype=np.int64), np.zeros(0), ids[:0]
 
-    def add(self, scores: np.ndarray, ids: np.ndarray) -> None:
-        """Take in documents (down) by their scores for all queries (across); 0 is no match."""
-        k, bar = self.k, np.maximum(self.least - 1e-9, np.nextafter(0, 1))
+    def reached(self, bounds: np.ndarray) -> np.ndarray:
+        """Which queries a document could enter that scores ``bounds``."""
+        return np.flatnonzero((bounds > 0) & (bounds >= self.least - 1e-6))
+
+    def add(self, scores: np.ndarray, ids: np.ndarray, queries: np.ndarray) -> None:
+        """Take in documents (down) by their scores for some queries (across); 0 is no match."""
+        k, bar = self.k, np.maximum(self.least[queries] - 2e-9, np.nextafter(0, 1))
         found = scores >= bar
         if len(ids) > k and np.count_nonzero(found) > 4 * k * len(bar):
             found = scores >= np.maximum(bar, np.partition(scores, -k, axis=0)[-k] - 1e-9)
-        docs, numbers = np.nonzero(found)
+        docs, across = np.nonzero(found)
         if not len(docs):
             return
-        changed = np.zeros(len(bar), dtype=bool)
+        numbers = queries[across]
+        changed = np.zeros(len(self.least), dtype=bool)
         changed[numbers] = True
         old = changed[self.numbers]
         # Rounded, so that the order of additions doesn't decide between equal documents.
-        values = np.concatenate([self.scores[old], np.round(scores[docs, numbers], 9)])
+        values = np.concatenate([self.scores[old], np.round(scores[docs, across], 9)])
         names, numbers = np.concatenate([self.ids[old], ids[docs]]), np.concatenate([self.numbers[old], numbers])
         order = np.lexsort((np.unique(names, return_inverse=True)[1], -values, numbers))
         numbers = numbers[order]
@@ -160,8 +185,8 @@ class _Best:
         self.ids = np.concatenate([self.ids[~old], names[order]])
 
 
-def _task_results(texts: DataFrame, asked: _Asked, mean_length: float, k: int) -> DataFrame:
-    """The best k documents of each task for each query, as (query number, id, score)."""
+def _task_results(texts: DataFrame, asked: _Asked, bars: np.ndarray, mean_length: float, k: int) -> DataFrame:
+    """The best k documents of each task for each query that reach its bar, as (query number, id, score)."""
     id_field = texts.schema["id"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,15 +195,29 @@ def _task_results(texts: DataFrame, asked: _Asked, mean_length: float, k: int) -
             ids, id_type = batch.column(0).to_numpy(zero_copy_only=False), batch.column(0).type
             if best is None:
                 asked.prepare()
-                best = _Best(asked.size, k, ids)
+                best = _Best(bars, k, ids)
             for first_row, lengths, rows, found, frequency in _term_rows(batch.column(1)):
                 at = np.minimum(np.searchsorted(asked.terms, found), len(asked.terms) - 1)
                 known = np.flatnonzero(asked.terms[at] == found)
                 known = known[np.argsort(rows[known], kind="stable")]
                 rows, at, frequency = rows[known], at[known], frequency[known]
                 weight = frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * lengths[rows] / mean_length))
-                for first, scores in asked.scores(len(lengths), rows, at, asked.rarity[at] * weight):
-                    best.add(scores, ids[first_row + first :][: len(scores)])
+                weight *= asked.rarity[at]
+                run = _runs(len(lengths), rows, at, asked.column, weight)
+                # The greatest weight of each term in each run.
+                order = np.lexsort((-weight, at, run[rows]))
+                held, term = run[rows][order], at[order]
+                top = np.flatnonzero(np.append(True, (held[1:] != held[:-1]) | (term[1:] != term[:-1]))[: len(held)])
+                bounds = asked.scores(-(-len(lengths) // RUN), held[top], term[top], weight[order][top])
+                for first_run, reach in bounds:
+                    for number, bound in enumerate(reach, first_run):
+                        queries = best.reached(bound)
+                        if len(queries):
+                            docs = np.flatnonzero(run == number)
+                            own = np.flatnonzero(run[rows] == number)
+                            local = np.searchsorted(docs, rows[own])
+                            for first, scores in asked.scores(len(docs), local, at[own], weight[own], queries):
+                                best.add(scores, ids[first_row + docs[first : first + len(scores)]], queries)
         if best is not None:
             numbers = pa.array(best.numbers.astype(np.int32))
             yield pa.RecordBatch.from_arrays([numbers, pa.array(best.ids, id_type), pa.array(best.scores)], ["number", "id", "score"])
@@ -186,6 +225,24 @@ def _task_results(texts: DataFrame, asked: _Asked, mean_length: float, k: int) -
     return texts.mapInArrow(search, StructType([StructField("number", IntegerType()), id_field, StructField("score", DoubleType())]))
 
 
+def _bars(texts: DataFrame, asked: _Asked, total: int, mean_length: float, k: int) -> np.ndarray:
+    """For each query a score that k documents at least reach; 0 if that isn't known.
+
+    It is the k-th best score in a share of the documents, found with the bar of a smaller
+    share; so each pass returns about ``STEP`` times k documents a query, however many tasks there are.
+    """
+    bars, passes = np.zeros(asked.size), 0
+    while total > FIRST_DOCUMENTS * STEP**passes:
+        passes += 1
+    for number in range(passes):
+        share = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < (1 << 30) * FIRST_DOCUMENTS * STEP**number // total
+        found = _task_results(texts.where(share).coalesce(STEP ** (number + 1)), asked, bars, mean_length, k)
+        ranked = found.groupBy("number").agg(F.slice(F.sort_array(F.collect_list("score"), asc=False), k, 1).alias("last")).where("size(last) = 1")
+        for row in ranked.collect():
+            bars[row.number] = max(bars[row.number], row.last[0])
+    return bars
+
+
 def search_top_k(
     docs: DataFrame, queries: DataFrame, k: int = 10, terms: int | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -202,7 +259,7 @@ def search_top_k(
     """
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).where("id IS NOT NULL")
     asked = queries.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).where("id IS NOT NULL")
-    words = F.size(F.split(F.trim(F.coalesce("text", F.lit(""))), r"[\x20\x09-\x0D]+"))
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
     total, mean_length = texts.agg(F.count("*"), F.avg(words)).first()
     found = _query_terms(asked, _document_counts(texts), total, terms)
     found = materialize(found.groupBy("id").agg(F.collect_list(F.struct("term", "rarity")).alias("terms")), "search-queries")
@@ -217,7 +274,8 @@ def search_top_k(
         block = block.combine_chunks()
         own = _Asked.of(block["terms"].chunk(0))
         names = docs.sparkSession.createDataFrame(list(enumerate(block["id"].to_pylist())), StructType([StructField("number", IntegerType()), StructField("query_id", texts.schema["id"].dataType)]))
-        best = _task_results(texts, own, mean_length or 1.0, k).withColumn("rank", place).where(F.col("rank") <= k)
+        bars = _bars(texts, own, total, mean_length or 1.0, k)
+        best = _task_results(texts, own, bars, mean_length or 1.0, k).withColumn("rank", place).where(F.col("rank") <= k)
         part = best.join(F.broadcast(names), "number").select("query_id", "rank", F.col("id").alias(id_col), "score")
         results = part if results is None else results.unionByName(part)
     if results is None:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from marquee.llm import top_k_search
 from marquee.llm.mixing import mix_sources, tempered_weights
 from marquee.llm.packing import hilbert_keys, pack_sequences
 from marquee.llm.top_k_search import search_top_k
@@ -23,6 +24,7 @@ def docs(spark):
         text = " ".join(f"word{n}" for n in draw.zipf(1.4, int(draw.integers(1, 60))) % 3000)
         rows.append((i, text, "big" if i % 4 else "small", 7))
     rows += [(600, None, None, None), (601, "", "big", 1), (602, "long words " * 3000, "small", 1)]
+    rows += [(603 + i, f"\n{rows[i][1]}\n" if i % 2 else " \n\t", "big", 1) for i in range(60)]
     return spark.createDataFrame(rows, "doc_id long, text string, source string, copy int")
 
 
@@ -64,10 +66,12 @@ def test_hilbert_neighbours_are_one_step_apart():
     assert (np.abs(np.diff(grid[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
-def test_search_equals_scoring_every_document(docs):
+@pytest.mark.parametrize("first_documents", [10_000, 20])
+def test_search_equals_scoring_every_document(docs, monkeypatch, first_documents):
+    monkeypatch.setattr(top_k_search, "FIRST_DOCUMENTS", first_documents)
     texts = {r.doc_id: Counter((r.text or "").split()) for r in docs.collect()}
     length = {i: sum(c.values()) for i, c in texts.items()}
-    mean = sum(max(1, n) for n in length.values()) / len(texts)
+    mean = sum(length.values()) / len(texts)
     held = Counter(w for c in texts.values() for w in c)
     rarity = {w: math.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for w, n in held.items()}
     got = defaultdict(list)
