@@ -28,7 +28,7 @@ COMMON_TERMS = 512
 RUN = 64
 QUERY_BLOCK = 20_000
 QUERY_BLOCK_TERMS = 4_000_000
-SCORED_AT_ONCE = 4_000_000
+SCORED_AT_ONCE = 1_000_000
 # The first pass reads about so many documents in as many tasks as STEP; each further pass reads STEP times as many.
 FIRST_DOCUMENTS = 10_000
 STEP = 8
