@@ -2,15 +2,17 @@
 
 A passage counts when a window of ``words`` words has the same word sequence as an
 earlier window.  Testing every window would shuffle the corpus several times over,
-so short windows go first: in each long window the short one with the smallest hash
-is its *anchor*.  Equal windows have equal anchors, so only
-windows whose anchor repeats are compared, at full length:
-
-1. anchors (a quarter of the length) that occur once are dropped;
-2. the neighbouring windows that share an anchor are compared as one run, which
+so repeats are sought level by level, each of twice the length, and only what repeats
+at one length is compared at the next:
+
+1. at a quarter of the length, each long window is stood for by one short one near its
+   start, the *anchor*, that with the smallest hash.  Equal windows have equal anchors,
+   so windows whose anchor occurs once are dropped;
+2. at half the length, counted from the anchor on, what occurs once is dropped too.
+   Neighbouring windows that share an anchor are compared as one run here, which
    settles the inside of a copied passage;
-3. where one anchor stands in different runs, at the edges of a passage, its
-   windows are compared one by one.
+3. where one half stands in different runs, at the edges of a passage, its windows
+   are compared at full length, one by one.
 
 Counts and first places are map-side combined and stored.  The joins that follow
 shuffle them anew, so Spark can split a passage that a third of all documents share.
@@ -44,8 +46,8 @@ def smallest_places(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _anchored_runs(texts: DataFrame, words: int) -> DataFrame:
-    """Runs of neighbouring windows with one anchor: hashes of the anchor and of all their words, first start, count."""
-    short = max(1, words // 4)
+    """Runs of neighbouring windows with one anchor: first start, count, hashes of the anchor, of twice its length and of all their words."""
+    short, half = max(1, words // 4), max(1, words // 2)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,7 +57,7 @@ def _anchored_runs(texts: DataFrame, words: int) -> DataFrame:
                 if not len(starts):
                     continue
                 anchors = window_hashes(hashes, short)
-                at = smallest_places(anchors, words - short + 1)[starts]
+                at = smallest_places(anchors, words - half + 1)[starts]
                 first = np.flatnonzero(np.diff(at, prepend=-1) != 0)
                 count = np.diff(first, append=len(at))
                 begin = starts[first]
@@ -66,12 +68,13 @@ def _anchored_runs(texts: DataFrame, words: int) -> DataFrame:
                         pa.array((begin - block.word_offsets[row]).astype(np.int32)),
                         pa.array(count.astype(np.int32)),
                         pa.array(anchors[at[first]].view(np.int64)),
+                        pa.array(window_hashes(hashes, half)[at[first]].view(np.int64)),
                         pa.array(sequence_hashes(hashes, begin, begin + count + words - 1).view(np.int64)),
                     ],
-                    ["id", "at", "windows", "anchor", "run"],
+                    ["id", "at", "windows", "anchor", "half", "run"],
                 )
 
-    return texts.mapInArrow(runs, _places(texts, "anchor", "run"))
+    return texts.mapInArrow(runs, _places(texts, "anchor", "half", "run"))
 
 
 def _places(texts: DataFrame, *hashes: str) -> StructType:
@@ -138,10 +141,10 @@ def drop_repeated_passages(
     runs = _anchored_runs(texts, words)
     repeated = runs.groupBy("anchor").agg(F.count("*").alias("held")).where("held > 1").select("anchor")
     repeated = materialize(repeated, "passage-anchors")
-    runs = materialize(runs.join(repeated, "anchor"), "passage-runs")
-    first, later = _later(runs, "anchor", "run")
-    edges = first.groupBy("anchor").agg(F.count("*").alias("runs")).where("runs > 1").select("anchor")
-    edges = first.join(edges, "anchor").select("first.*")
+    runs = materialize(runs.join(repeated, "anchor").drop("anchor"), "passage-runs")
+    first, later = _later(runs, "half", "run")
+    edges = first.groupBy("half").agg(F.count("*").alias("runs")).where("runs > 1").select("half")
+    edges = first.join(edges, "half").select("first.*")
     single = materialize(_single_windows(texts, edges, words), "passage-windows")
     found = later.unionByName(_later(single, "run")[1])
     spans = found.groupBy("id").agg(F.collect_list(F.struct("at", "windows")).alias("spans"))
