@@ -154,3 +154,27 @@ FROM assembled a
 JOIN good g ON g.split = a.split AND g.tconst = a.tconst
 LEFT JOIN (SELECT printf('tt%07d', tconst) AS tconst, count(rating) AS n FROM mt_ratings GROUP BY ALL) r ON r.tconst = a.tconst
 """
+
+_DRIFT_FEATURES = ["directors", "endYear", "rating", "numVotes", "runtimeMinutes", "startYear", "writers", "renamed"]
+
+FEATURE_DRIFT_SQL = f"""
+WITH {FEATURE_TABLE_CTE},
+long AS (
+  {" UNION ALL ".join(f"SELECT split, '{c}' AS feature, CAST({c} AS DOUBLE) AS v FROM features" for c in _DRIFT_FEATURES)}
+),
+pairs AS (
+  SELECT s.split, feature, CASE WHEN NOT isnan(v) THEN v END AS v, l.split = 'train' AS fitted
+  FROM long l JOIN (VALUES ('test'), ('validation')) s(split) ON l.split IN ('train', s.split)
+),
+steps AS (
+  SELECT split, feature, v,
+         sum(count(*) FILTER (fitted)) OVER (PARTITION BY split, feature ORDER BY v) AS t,
+         sum(count(*) FILTER (NOT fitted)) OVER (PARTITION BY split, feature ORDER BY v) AS s
+  FROM pairs WHERE v IS NOT NULL GROUP BY split, feature, v
+),
+distances AS (SELECT split, feature, max(abs(t / n_t - s / n_s)) AS distance
+  FROM (SELECT *, nullif(max(t) OVER w, 0) AS n_t, nullif(max(s) OVER w, 0) AS n_s FROM steps WINDOW w AS (PARTITION BY split, feature)) GROUP BY ALL)
+SELECT split, feature, count(v) FILTER (fitted) AS n_train, count(v) FILTER (NOT fitted) AS n_scored,
+       avg(CAST(v IS NULL AS INT)) FILTER (fitted) AS train_missing, avg(CAST(v IS NULL AS INT)) FILTER (NOT fitted) AS scored_missing, any_value(distance) AS distance
+FROM pairs LEFT JOIN distances USING (split, feature) GROUP BY split, feature
+"""

@@ -504,6 +504,20 @@ def scored_titles_seen_in_training(spark: SparkSession, folder: str) -> DataFram
     return seen(_good(spark, folder, ["primaryTitle", "label"]))
 
 
+def feature_drift_from_train(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature's distribution in test and validation lies from train."""
+    from marquee.plans.drift import feature_drift_from_train as drift
+
+    return drift(FT.title_feature_table(_tables(spark, folder)))
+
+
+def rater_adjusted_title_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each title's tweet rating free of its raters' habits, drawn to the mean where ratings are few."""
+    from marquee.plans.raters import rater_adjusted_title_ratings as adjusted
+
+    return adjusted(read_table(spark, folder, "mt_ratings"))
+
+
 def rating_scale_check(spark: SparkSession, folder: str) -> DataFrame:
     """Both feeds' mean ratings side by side; the median of their ratio is stored beside the rows."""
     base = run_dir(spark, "rating-scale")

@@ -50,14 +50,16 @@ def shared_dir(spark: SparkSession) -> str:
     gets a fresh local folder; on a cluster a machine-local folder would not be
     visible to the executors, so the setting is required there.
     """
-    base = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    context = spark.sparkContext
+    base = spark.conf.get(CHECKPOINT_DIR_KEY, None) or context.getCheckpointDir()
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach")
-        base = tempfile.mkdtemp(prefix="marquee-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+        # Spark keeps the folder itself; a running session can't change the setting.
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-"))
+        base = context.getCheckpointDir()
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(base)
     return base.rstrip("/")
 
 
