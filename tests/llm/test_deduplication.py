@@ -108,6 +108,14 @@ def test_hundreds_of_edited_copies_form_the_groups_of_all_pairs(spark, percent):
     assert 250 < len(set(want.values())) < 550
 
 
+def test_pairs_are_found_among_hundreds_of_texts_just_below_the_threshold(spark):
+    """Made-up texts that share a template: two of a pair have a similarity of 0.81, all others of 0.78."""
+    words = lambda name, n: [f"{name}x{i}" for i in range(n)]
+    docs = {i: " ".join(words("template", 204) + words(f"pair{i // 2}", 4) + words(f"own{i}", 24)) for i in range(400)}
+    got = near_duplicate_groups(_frame(spark, docs)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in docs}
+
+
 @pytest.mark.parametrize("length", [20, 7, 1])
 def test_passages_found_earlier_are_removed_word_by_word(spark, length):
     docs, seen, want = _documents(), set(), {}
