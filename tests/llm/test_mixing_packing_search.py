@@ -6,14 +6,16 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marquee.llm import top_k_search
 from marquee.llm.mixing import mix_sources, tempered_weights
-from marquee.llm.packing import hilbert_keys, pack_sequences
+from marquee.llm.packing import WordTokens, hilbert_keys, pack_sequences
 from marquee.llm.top_k_search import search_top_k
+from marquee.llm.words import BLOCK_BYTES
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +61,15 @@ def test_packed_pieces_are_the_tokenised_documents(docs):
         assert [r.offset for r in rows] == [0, *ends[:-1]] and ends[-1] <= 2048 and ends[-1] & (ends[-1] - 1) == 0
 
 
+def test_a_large_batch_is_encoded_block_by_block():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as source:
+        tokens = WordTokens(source.read())
+    texts = [f"some words of text {i} " * 5000 for i in range(100)]
+    blocks = list(tokens.encode(pa.array(texts)))
+    assert len(blocks) >= sum(map(len, texts)) // BLOCK_BYTES
+    assert [len(ids) for block in blocks for ids in block] == [5000 * len(tokens.tokenizer.encode(text[: len(text) // 5000]).ids) for text in texts]
+
+
 def test_hilbert_neighbours_are_one_step_apart():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     keys = hilbert_keys(grid, bits=3)
