@@ -4,9 +4,12 @@ import glob
 import math
 import tempfile
 
-from marquee.plans.append import merge_new_keys, read_store
+from pyspark.sql import functions as F
+
+from marquee.plans import append
+from marquee.plans.append import append_shards, merge_new_keys, read_store
 from marquee.sources import sinks
-from marquee.sources.schemas import TITLES_SCHEMA
+from marquee.sources.schemas import TITLES_COLUMNS, TITLES_SCHEMA
 from marquee.sources.sinks import (
     read_feature_csv,
     read_numbered_lines,
@@ -78,3 +81,21 @@ def test_append_store_inserts_only_new_keys(spark):
     merge_new_keys(again, store)
     got = {(r.split, r.tconst): r.primaryTitle for r in read_store(spark, store).collect()}
     assert got == {("train", "tt1"): "", ("test", "tt2"): "Ωμέγα  x ", ("train", "tt4"): "new"}
+
+
+def test_each_shard_is_merged_from_files_of_its_own(spark, tmp_path, monkeypatch):
+    rows = [(f"tt{n % 5}", "train", shard, n) for shard in ("a/b.csv", "a b.csv", "c.csv") for n in range(8)]
+    titles = spark.createDataFrame(rows, "tconst string, split string, shard string, line long")
+    missing = {c: F.lit(None).cast("string") for c in TITLES_COLUMNS if c not in titles.columns}
+    read = []
+
+    def merge(batch, store):
+        read.append({r[0] for r in batch.select(F.input_file_name()).distinct().collect()})
+        merge_new_keys(batch, store)
+
+    monkeypatch.setattr(append, "merge_new_keys", merge)
+    titles.withColumns(missing).write.parquet(f"{tmp_path}/titles")
+    append_shards(spark.read.parquet(f"{tmp_path}/titles"), f"{tmp_path}/store")
+    assert len(read) == 3 and all(read) and not (read[0] & read[1] or read[0] & read[2] or read[1] & read[2])
+    got = read_store(spark, f"{tmp_path}/store").select("tconst", "shard", "line").collect()
+    assert sorted(tuple(r) for r in got) == [(f"tt{n}", "a b.csv", n) for n in range(5)]
