@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 
 from marquee.models.fallback import score_routed, train_fallback_pair
-from marquee.plans.features import feature_lookups, title_feature_table
+from marquee.plans.features import FeatureLookups, feature_lookups, title_feature_table
 from marquee.plans.ratings import crosswalk_rating_means, tweet_rating_means
 from marquee.plans.titles import good_titles
 from marquee.session import materialize
@@ -203,3 +203,23 @@ def test_landed_titles_are_scored_once_and_as_in_a_batch(spark):
     for r in score_routed(title_feature_table(whole, fit_split=FIT_SPLIT), pair["base"], pair["rated"]).collect():
         assert (got[r.split, r.tconst].route, got[r.split, r.tconst].prediction) == (r.route, r.prediction)
         assert got[r.split, r.tconst].probability == pytest.approx(r.probability, abs=1e-9)
+
+
+def test_few_titles_need_few_rows_of_the_lookups(spark):
+    """A title with credits, one whose director is unknown, and one without any."""
+    titles = spark.createDataFrame([("test", "tt1"), ("test", "tt2"), ("test", "tt3")], "split string, tconst string")
+    by_title = lambda value: spark.createDataFrame([(f"tt{n}", float(n)) for n in range(1, 9)], f"tconst string, {value} double")
+    by_split = spark.createDataFrame([("train", 1.0)], "split string, __fill double")
+    credits = lambda person: spark.createDataFrame([("tt1", "nm1"), ("tt2", None), ("tt7", "nm7")], f"tconst string, {person} string")
+    people = [("train", person, 1.0) for person in ("nm1", "nm7", "nm8", None)]
+    values = lambda person: spark.createDataFrame(people, f"split string, {person} string, value double")
+    lookups = FeatureLookups(
+        by_split, by_title("mt_mean"), by_title("ml_mean"), credits("director"), credits("writer"),
+        values("director"), by_split, values("writer"), values("writer"), by_split,
+    )
+    own = lookups.needed_by(titles)
+    assert sorted(r.tconst for r in own.tweet_means.collect()) == sorted(r.tconst for r in own.crosswalk_means.collect()) == ["tt1", "tt2", "tt3"]
+    assert {r.tconst for r in own.first_director.collect()} == {r.tconst for r in own.first_writer.collect()} == {"tt1", "tt2"}
+    for found in (own.director_values, own.writer_sums, own.writer_credits):
+        assert sorted(r[1] or "" for r in found.collect()) == ["", "nm1"]
+    assert own.means.count() == own.director_fill.count() == own.writer_fill.count() == 1
